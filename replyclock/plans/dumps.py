@@ -68,10 +68,25 @@ def ingest_line_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+# The posts columns a ranking reads.
+RANKING_COLUMNS = ("post_id", "post_type_id", "accepted_answer_id", "creation_date", "owner_user_id")
+
+
+def ranking_input(posts_lines: DataFrame) -> DataFrame:
+    """Posts from dump lines, cut to the ranking columns and checkpointed.
+
+    A ranking reads posts twice (questions and answers). Parsing XML is the
+    expensive step, so the dump is parsed once and the narrow result — a few
+    per cent of the dump's bytes — is written to the checkpoint folder and
+    read by both sides.
+    """
+    return xml_dump.ingest_posts(posts_lines).select(*RANKING_COLUMNS).checkpoint()
+
+
 def rank_dumps(posts_lines: DataFrame, users_lines: DataFrame, rules: RankingRules,
                ordered: bool = True) -> DataFrame:
-    """A ranking computed straight from dump lines."""
-    posts = xml_dump.ingest_posts(posts_lines)
+    """A ranking computed straight from dump lines (the posts dump is parsed once)."""
+    posts = ranking_input(posts_lines)
     users = xml_dump.ingest_users(users_lines)
     return ranking.rank_answerers(posts, users, rules, ordered=ordered)
 

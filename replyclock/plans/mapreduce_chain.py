@@ -50,7 +50,15 @@ def question_answer_pairs(posts_lines: DataFrame) -> DataFrame:
     decoded texts, empty when absent. Ids that are not integer text leave
     their row out.
     """
-    rows = _row_lines(posts_lines, POSTS)
+    # Both sides read the same parsed rows: parse once, keep the five
+    # attributes the job uses, and checkpoint them.
+    rows = (
+        _row_lines(posts_lines, POSTS)
+        .select(*[attribute(a).alias(f"_{a}") for a in
+                  ("Id", "PostTypeId", "AcceptedAnswerId", "CreationDate", "OwnerUserId")])
+        .checkpoint()
+        .select(F.struct("*").alias("attrs"))
+    )
     type_text = attribute("PostTypeId")
     questions = rows.where((type_text == "1") & not_blank(attribute("AcceptedAnswerId"))).select(
         parse_integer(attribute("AcceptedAnswerId")).alias("accepted_answer_id"),

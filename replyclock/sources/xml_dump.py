@@ -75,7 +75,13 @@ def classify_lines(lines: DataFrame, layout: DumpLayout) -> DataFrame:
     value = F.col("value")
     shaped = value.rlike(ROW_SHAPE)
     parsed = F.when(shaped, F.from_xml(value, _parse_schema(layout), _FROM_XML_OPTIONS))
-    with_parse = lines.select(value, parsed.alias("_parsed"))
+    # The parse happens inside a generator: Catalyst cannot push later filters
+    # or inline later field references through it, so every line is parsed
+    # exactly once however many attributes and conditions use the result.
+    with_parse = lines.select(
+        F.inline(F.array(F.struct(value.alias("value"), parsed.alias("_parsed"))))
+    )
+    value = F.col("value")
     is_row = F.col("_parsed").isNotNull() & F.col("_parsed._corrupt_record").isNull()
     kind = (
         F.when(is_row, F.lit("row"))
