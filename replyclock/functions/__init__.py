@@ -9,6 +9,7 @@ from replyclock.functions.dates import (
     is_blank,
     is_valid_date,
     not_blank,
+    parse_instant,
 )
 from replyclock.functions.ids import is_long_text, long_or_fail, long_or_zero, parse_integer
 from replyclock.functions.text import (
@@ -36,6 +37,7 @@ __all__ = [
     "long_or_fail",
     "long_or_zero",
     "not_blank",
+    "parse_instant",
     "parse_integer",
     "record_field",
     "shortest_java_text",

@@ -40,6 +40,15 @@ def not_blank(c: Column | str) -> Column:
     return ~is_blank(c)
 
 
+def parse_instant(c: Column | str) -> Column:
+    """The UTC timestamp of a valid date, else null.
+
+    Project this once and derive seconds and milliseconds from the result
+    when a row needs both readings.
+    """
+    return _instant(_col(c))
+
+
 def _instant(c: Column) -> Column:
     # Shape check first: the datetime parser alone tolerates some near misses.
     return F.when(

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from replyclock.functions.dates import date_status, epoch_millis_or_zero, epoch_seconds
+from replyclock.functions.dates import date_status, parse_instant
 from replyclock.operators.selection import ANSWER, QUESTION
 
 DATE_STATUSES = ("valid", "missing", "malformed")
@@ -19,8 +19,9 @@ DATE_STATUSES = ("valid", "missing", "malformed")
 
 def date_quality(posts: DataFrame, column: str = "creation_date") -> DataFrame:
     """``(status, row_count)``: exactly one row per date status, zeros included."""
-    status = date_status(column)
-    counts = posts.agg(
+    # Project the status once; the three counts then test a plain column.
+    status = F.col("status")
+    counts = posts.select(date_status(column).alias("status")).agg(
         *[F.count(F.when(status == s, 1)).alias(s) for s in DATE_STATUSES]
     )
     pairs = F.array(
@@ -31,11 +32,12 @@ def date_quality(posts: DataFrame, column: str = "creation_date") -> DataFrame:
 
 def post_epochs(posts: DataFrame) -> DataFrame:
     """Each post with its date as whole epoch seconds (null if invalid) and ms (0 if invalid)."""
-    return posts.select(
+    parsed = posts.select("post_id", "creation_date", parse_instant("creation_date").alias("_at"))
+    return parsed.select(
         "post_id",
         "creation_date",
-        epoch_seconds("creation_date").alias("epoch_seconds"),
-        epoch_millis_or_zero("creation_date").alias("epoch_millis"),
+        F.unix_seconds("_at").alias("epoch_seconds"),
+        F.coalesce(F.unix_millis("_at"), F.lit(0).cast("long")).alias("epoch_millis"),
     )
 
 
