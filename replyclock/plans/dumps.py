@@ -29,9 +29,11 @@ def ingest_dump_folders(spark: SparkSession, posts_dump: str, users_dump: str, f
                         strict_ids: bool = False) -> dict[str, xml_dump.IngestResult]:
     """Ingest both dump folders into typed tables under ``folder``.
 
-    Writes ``posts``, ``users`` and the quarantined lines of each dump
-    (``posts_quarantine``, ``users_quarantine``) as Parquet, and returns the
-    line accounting of each dump.
+    Writes ``posts.parquet``, ``users.parquet`` and the quarantined lines of
+    each dump (``posts_quarantine.parquet``, ``users_quarantine.parquet``),
+    so the folder can be read back with
+    :func:`~replyclock.sources.tables.read_table`, and returns the line
+    accounting of each dump.
     """
     results = {}
     for layout, path in ((POSTS, posts_dump), (USERS, users_dump)):
@@ -39,8 +41,8 @@ def ingest_dump_folders(spark: SparkSession, posts_dump: str, users_dump: str, f
             spark,
             path,
             layout,
-            table_path=f"{folder}/{layout.name}",
-            quarantine_path=f"{folder}/{layout.name}_quarantine",
+            table_path=f"{folder}/{layout.name}.parquet",
+            quarantine_path=f"{folder}/{layout.name}_quarantine.parquet",
             strict_ids=strict_ids,
         )
     return results

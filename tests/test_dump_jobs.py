@@ -13,31 +13,6 @@ from replyclock.rules import HIVE, MAPREDUCE, RDD
 from replyclock.schemas import POSTS, USERS
 from tests import golden
 
-POST_ATTRS = [("Id", "post_id"), ("PostTypeId", "post_type_id"), ("AcceptedAnswerId", "accepted_answer_id"),
-              ("CreationDate", "creation_date"), ("OwnerUserId", "owner_user_id")]
-USER_ATTRS = [("Id", "user_id"), ("DisplayName", "display_name")]
-
-
-def _write_dump(folder: str, root: str, rows: list[dict], attrs) -> str:
-    os.makedirs(folder)
-    lines = ['<?xml version="1.0" encoding="utf-8"?>', f"<{root}>"]
-    lines += [golden.to_dump_line(r, attrs) for r in rows]
-    lines += [f"</{root}>", "", '  <row Id="77" PostTypeId="2" Cre']  # a cut-off row
-    with open(os.path.join(folder, f"{root}.xml"), "w", encoding="utf-8") as fh:
-        fh.write("\n".join(lines) + "\n")
-    return folder
-
-
-@pytest.fixture
-def dump_folders(scratch):
-    post_cols = [c for _, c in POST_ATTRS]
-    posts = [dict(zip(post_cols, p)) for p in golden.POSTS]
-    users = [dict(zip(["user_id", "display_name"], u)) for u in golden.USERS]
-    return (
-        _write_dump(os.path.join(scratch, "Posts"), "posts", posts, POST_ATTRS),
-        _write_dump(os.path.join(scratch, "Users"), "users", users, USER_ATTRS),
-    )
-
 
 def _lines(folder):
     out = []
@@ -109,6 +84,6 @@ def test_ingest_both_folders(spark, dump_folders, scratch):
     assert results["posts"].row_lines == len(golden.POSTS)
     assert results["posts"].broken_lines == 1 and results["posts"].framing_lines == 4
     assert results["users"].row_lines == len(golden.USERS)
-    posts = spark.read.parquet(os.path.join(scratch, "tables", "posts"))
+    posts = spark.read.parquet(os.path.join(scratch, "tables", "posts.parquet"))
     assert posts.columns == POSTS.columns
-    assert spark.read.parquet(os.path.join(scratch, "tables", "users")).columns == USERS.columns
+    assert spark.read.parquet(os.path.join(scratch, "tables", "users.parquet")).columns == USERS.columns
