@@ -6,7 +6,7 @@ import math
 
 import duckdb
 
-TABLES = ("posts", "users", "events", "customer")
+TABLES = ("posts", "users", "events", "customer", "posts_xml", "users_xml")
 
 
 def duckdb_rows(data_dir: str, sql: str) -> list[tuple]:
