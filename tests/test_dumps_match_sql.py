@@ -71,3 +71,33 @@ def test_chain_jobs_match_sql(spark, data_root, folder):
     means = mapreduce_chain.user_means(pairs, users_lines)
     got, want = spark_rows(means), duckdb_rows(data_dir, load_sql("user_mean_latency_text"))
     assert same_bag(got, want), first_difference(got, want)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_stage_and_tuple_lines_match_sql(spark, data_root, folder):
+    from replyclock.plans import mapreduce_chain, rdd_program
+    from replyclock.rules import RDD
+    from replyclock.sources import records
+
+    data_dir = f"{data_root}/{folder}"
+    posts_lines, users_lines = dumps.dump_lines(spark, data_dir)
+    means = mapreduce_chain.user_means(mapreduce_chain.question_answer_pairs(posts_lines), users_lines)
+    # The stage is built from the text records, so go through them as the job does.
+    parsed = records.parse_user_mean_records(records.user_mean_record_lines(means))
+    got = spark_rows(mapreduce_chain.staged_pairs(parsed))
+    want = duckdb_rows(data_dir, load_sql("ranking_sequencefile_stage"))
+    assert same_bag(got, want), first_difference(got, want)
+    lines = rdd_program.tuple_lines(dumps.rank_dumps(posts_lines, users_lines, RDD, ordered=False))
+    got = spark_rows(lines.select("position", "line"))
+    want = duckdb_rows(data_dir, load_sql("ranking_tuple_lines"))
+    assert same_bag(got, want), first_difference(got, want)
+
+
+@pytest.mark.parametrize("name", ["reconcile_rankings", "reconcile_tables_dumps"])
+def test_reconcile_with_dumps_matches_sql(spark, data_root, name):
+    from replyclock.plans import reconciliation
+
+    data_dir = f"{data_root}/odd"
+    got = spark_rows(getattr(reconciliation, name)(spark, data_dir))
+    want = duckdb_rows(data_dir, load_sql(name))
+    assert same_bag(got, want), first_difference(got, want)
