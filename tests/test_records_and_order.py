@@ -148,3 +148,26 @@ def test_tuple_lines_single_file(spark, scratch):
         "(90.25,(10,Ada))",
         "(1.5778368E9,(14,Ed))",
     ]
+
+
+def test_chain_sort_and_split_points_on_real_data(spark, data_root):
+    data_dir = f"{data_root}/sf0.01"
+    staged = mapreduce_chain.ranking_sequencefile_stage(spark, data_dir)
+    keys = sorted(r["mean"] for r in staged.collect())
+    n = len(keys)
+    splits = mapreduce_chain.staged_split_points(spark, data_dir).orderBy("split").collect()
+    assert [r["split"] for r in splits] == [1, 2, 3, 4]
+    for r in splits:
+        i, s = r["split"], r["split_value"]
+        assert s in keys
+        assert sum(k < s for k in keys) <= i * n / 5 + 0.02 * n + 1
+        assert sum(k <= s for k in keys) >= i * n / 5 - 0.02 * n - 1
+
+    ranked = mapreduce_chain.ranked_parts_from_stage(spark, data_dir).orderBy("position").collect()
+    assert [r["position"] for r in ranked] == list(range(1, n + 1))
+    assert [r["part"] for r in ranked] == sorted(r["part"] for r in ranked)
+    assert set(r["part"] for r in ranked) <= {0, 1, 2, 3, 4}
+    by_value = {r["value"]: r["mean"] for r in staged.collect()}
+    means = [by_value[r["line"]] for r in ranked]
+    assert means == sorted(means)
+    assert sorted(r["line"] for r in ranked) == sorted(r["value"] for r in staged.collect())
