@@ -1,9 +1,9 @@
 """Comparing rankings user by user.
 
-Both comparisons are one aggregation over the union of the inputs instead
-of outer joins: tagging each side's rows and grouping by the key gives the
-same one-row-per-key result with a single shuffle, treats a null name as an
-ordinary group value, and never multiplies repeated rows.
+The comparison is one aggregation over the union of the two rankings
+instead of an outer join: tagging each side's rows and grouping by user id
+gives the same one-row-per-user result with a single shuffle (combined
+map-side) and never multiplies repeated rows.
 """
 
 from __future__ import annotations
@@ -30,8 +30,17 @@ def reconcile(left: DataFrame, right: DataFrame, tolerance: float) -> DataFrame:
             F.col("answer_speed").alias("right_speed"),
         )
     )
-    per_user = tagged.groupBy("user_id").agg(
-        F.max("left_speed").alias("left_speed"), F.max("right_speed").alias("right_speed")
+    return reconcile_columns(tagged, "left_speed", "right_speed", tolerance)
+
+
+def reconcile_columns(speeds: DataFrame, left: str, right: str, tolerance: float) -> DataFrame:
+    """:func:`reconcile` for one frame that holds both sides' speeds as columns.
+
+    ``speeds`` has ``user_id`` and the columns ``left`` and ``right``, null
+    where a side lacks the row; rows of one user are combined first.
+    """
+    per_user = speeds.groupBy("user_id").agg(
+        F.max(left).alias("left_speed"), F.max(right).alias("right_speed")
     )
     lft, rgt = F.col("left_speed"), F.col("right_speed")
     status = (
@@ -41,24 +50,3 @@ def reconcile(left: DataFrame, right: DataFrame, tolerance: float) -> DataFrame:
         .otherwise(F.lit("differ"))
     )
     return per_user.select("user_id", lft, rgt, status.alias("status"))
-
-
-def side_by_side(rankings: dict[str, DataFrame]) -> DataFrame:
-    """One row per distinct ``(user_id, display_name)`` with each ranking's speed.
-
-    ``rankings`` maps an output column name to a ranking; a column is null
-    where its ranking lacks the pair.
-    """
-    names = list(rankings)
-    tagged = None
-    for name, ranking in rankings.items():
-        part = ranking.select(
-            "user_id",
-            "display_name",
-            *[
-                (F.col("answer_speed") if other == name else F.lit(None).cast("double")).alias(other)
-                for other in names
-            ],
-        )
-        tagged = part if tagged is None else tagged.unionByName(part)
-    return tagged.groupBy("user_id", "display_name").agg(*[F.max(n).alias(n) for n in names])

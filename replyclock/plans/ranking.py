@@ -22,8 +22,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from replyclock.functions.dates import epoch_millis
-from replyclock.operators.aggregation import latency_totals, mean_from_totals
+from replyclock.functions.dates import epoch_millis, is_blank, parse_instant
+from replyclock.operators.aggregation import TOTAL_TYPE, latency_totals, mean_from_totals
 from replyclock.operators.ordering import sort_by_mean
 from replyclock.operators.pairing import join_accepted_answers, join_users, with_latency
 from replyclock.operators.selection import (
@@ -73,6 +73,86 @@ def rank_answerers(posts: DataFrame, users: DataFrame, rules: RankingRules = HIV
     return sort_by_mean(joined) if ordered else joined
 
 
+def _rule_time(at: F.Column, blank: F.Column, rules: RankingRules) -> F.Column:
+    """A date under ``rules`` from its parsed instant and blank flag."""
+    valid = F.unix_seconds(at) if rules.precision == "seconds" else F.unix_millis(at)
+    zero, null = F.lit(0).cast("long"), F.lit(None).cast("long")
+    missing = zero if rules.on_missing_date == "zero" else null
+    malformed = zero if rules.on_malformed_date == "zero" else null
+    return F.when(at.isNotNull(), valid).when(blank, missing).otherwise(malformed)
+
+
+def author_totals_by_rules(posts: DataFrame, rule_sets: dict[str, RankingRules]) -> DataFrame:
+    """Per author, the kept-pair count and total latency under several rule sets at once.
+
+    One join of every question with an accepted answer to every owned
+    answer — the widest pairing any rule set uses — and one aggregation
+    with a ``<name>_count`` / ``<name>_total`` column pair per rule set. Each
+    date is parsed once. Compared with one ranking per rule set, this reads
+    posts twice instead of twice per rule set and shuffles the pairs once.
+    """
+    require_type = all(r.require_question_type for r in rule_sets.values())
+    q_cond = F.col("accepted_answer_id").isNotNull()
+    if require_type:
+        q_cond = q_cond & (F.col("post_type_id") == QUESTION)
+    questions = posts.where(q_cond).select(
+        "accepted_answer_id",
+        F.col("post_type_id").alias("q_type"),
+        parse_instant("creation_date").alias("q_at"),
+        is_blank("creation_date").alias("q_blank"),
+    )
+    answers = posts.where(
+        (F.col("post_type_id") == ANSWER) & F.col("owner_user_id").isNotNull()
+    ).select(
+        F.col("post_id").alias("answer_id"),
+        "owner_user_id",
+        parse_instant("creation_date").alias("a_at"),
+        is_blank("creation_date").alias("a_blank"),
+    )
+    pairs = join_accepted_answers(questions, answers)
+    kept = []
+    for name, rules in rule_sets.items():
+        latency = _rule_time(F.col("a_at"), F.col("a_blank"), rules) - _rule_time(
+            F.col("q_at"), F.col("q_blank"), rules
+        )
+        ok = latency >= F.lit(rules.min_latency).cast("long")
+        if rules.require_question_type and not require_type:
+            ok = ok & (F.col("q_type") == QUESTION)
+        kept.append(F.when(ok, latency).alias(name))
+    per_pair = pairs.select("owner_user_id", *kept)
+    aggs = []
+    for name in rule_sets:
+        aggs.append(F.count(F.col(name)).alias(f"{name}_count"))
+        aggs.append(F.sum(F.col(name).cast(TOTAL_TYPE)).alias(f"{name}_total"))
+    return per_pair.groupBy("owner_user_id").agg(*aggs)
+
+
+def speeds_by_rules(posts: DataFrame, users: DataFrame, rule_sets: dict[str, RankingRules]) -> DataFrame:
+    """One row per distinct ``(user_id, display_name)`` with its speed under each rule set.
+
+    A speed is null where the author has no kept pair under that rule set or
+    the rule set leaves the user out (user 0 under the RDD rules).
+    """
+    totals = author_totals_by_rules(posts, rule_sets)
+    people = users.where(F.col("user_id").isNotNull()).select("user_id", "display_name")
+    joined = join_users(totals, people)
+    speeds = []
+    for name, rules in rule_sets.items():
+        mean = F.when(
+            F.col(f"{name}_count") > 0,
+            mean_from_totals(f"{name}_total", f"{name}_count", rules.units_per_second),
+        )
+        if rules.drop_user_zero:
+            mean = F.when(F.col("user_id") != 0, mean)
+        speeds.append(mean.alias(name))
+    out = joined.select("user_id", "display_name", *speeds)
+    present = None
+    for name in rule_sets:
+        cond = F.col(name).isNotNull()
+        present = cond if present is None else present | cond
+    return out.where(present).dropDuplicates(["user_id", "display_name"])
+
+
 def user_latency_sums(posts: DataFrame, rules: RankingRules = RDD) -> DataFrame:
     """Per author: kept answers, total latency in ms and mean seconds (RDD rules)."""
     if rules.precision != "millis":

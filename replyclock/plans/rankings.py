@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from replyclock.operators.compare import side_by_side
 from replyclock.plans import ranking
 from replyclock.rules import HIVE, MAPREDUCE, RDD
 from replyclock.sources.tables import read_tables
@@ -41,12 +40,8 @@ def fastest_answerers_any_post_type_tables(spark: SparkSession, data_dir: str) -
 def answer_speed_by_preset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each (user_id, display_name) with its speed under the Hive, MapReduce and RDD rules."""
     posts, users = read_tables(spark, data_dir, "posts", "users")
-    return side_by_side(
-        {
-            "hive_speed": ranking.rank_answerers(posts, users, HIVE, ordered=False),
-            "mapreduce_speed": ranking.rank_answerers(posts, users, MAPREDUCE, ordered=False),
-            "rdd_speed": ranking.rank_answerers(posts, users, RDD, ordered=False),
-        }
+    return ranking.speeds_by_rules(
+        posts, users, {"hive_speed": HIVE, "mapreduce_speed": MAPREDUCE, "rdd_speed": RDD}
     )
 
 

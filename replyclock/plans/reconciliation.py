@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from replyclock.operators.compare import reconcile
+from replyclock.operators.compare import reconcile, reconcile_columns
 from replyclock.plans import ranking
 from replyclock.plans.dumps import dump_lines, rank_dumps
 from replyclock.rules import HIVE, MAPREDUCE, RDD
@@ -23,9 +23,9 @@ def reconcile_rankings(spark: SparkSession, data_dir: str, tolerance: float = 0.
 def reconcile_hive_mapreduce(spark: SparkSession, data_dir: str, tolerance: float = 1.0) -> DataFrame:
     """Hive against MapReduce rules over the same tables; whole-second dates move a mean by < 1 s."""
     posts, users = read_tables(spark, data_dir, "posts", "users")
-    left = ranking.rank_answerers(posts, users, HIVE, ordered=False)
-    right = ranking.rank_answerers(posts, users, MAPREDUCE, ordered=False)
-    return reconcile(left, right, tolerance)
+    # Both rule sets from one pairing join and one aggregation.
+    speeds = ranking.speeds_by_rules(posts, users, {"left": HIVE, "right": MAPREDUCE})
+    return reconcile_columns(speeds, "left", "right", tolerance)
 
 
 def reconcile_tables_dumps(spark: SparkSession, data_dir: str, tolerance: float = 0.0) -> DataFrame:
