@@ -217,19 +217,13 @@ def mapreduce_ranking(spark: SparkSession, posts_dump: str | list[str], users_du
     posts_lines = read_dump_lines(spark, posts_dump)
     users_lines = read_dump_lines(spark, users_dump)
     ranked = rank_dumps(posts_lines, users_lines, MAPREDUCE, ordered=False).checkpoint()
-    with_line = ranked.select(
-        "user_id", "display_name", "answer_speed",
-        F.col("answer_speed").alias("mean"),
-        records.ranked_line().alias("value"),
+    splits = split_points(ranked.withColumnRenamed("answer_speed", "mean"), parts)
+    lines = ranked.select(
+        part_of(F.col("answer_speed"), splits).alias("part"),
+        records.ranked_line().alias("line"),
+        "answer_speed", "user_id", "display_name",
     )
-    positioned = with_position(with_line, rank_order_columns())
-    splits = split_points(with_line, parts)
-    lines = positioned.select(
-        part_of(F.col("mean"), splits).alias("part"),
-        F.col("position").cast("long"),
-        F.col("value").alias("line"),
-    )
-    records.write_ranked_parts(lines, output, parts)
+    records.write_ranked_parts(lines, output, parts, order=("answer_speed", "user_id", "display_name"))
     return ranked.orderBy(*rank_order_columns())
 
 

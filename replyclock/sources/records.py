@@ -142,16 +142,24 @@ def tuple_line(speed: str = "answer_speed", user_id: str = "user_id",
     )
 
 
-def write_ranked_parts(ranked: DataFrame, path: str, parts: int = 5) -> None:
-    """Write ``line`` into exactly ``parts`` files, file ``part`` holding its lines by ``position``.
+def _null_first(value):
+    # Python sorts str by code point, which is the UTF-8 byte order Spark uses.
+    return (value is not None, value)
 
-    ``ranked`` has ``part`` (0 .. parts-1), ``position`` and ``line``. Files
-    are named ``part-00000`` onwards and are all written, empty or not, so
-    reading them in name order gives the lines in position order.
+
+def write_ranked_parts(ranked: DataFrame, path: str, parts: int = 5,
+                       order: tuple[str, ...] = ("position",)) -> None:
+    """Write ``line`` into exactly ``parts`` files, file ``part`` holding its lines in ``order``.
+
+    ``ranked`` has ``part`` (0 .. parts-1), ``line`` and the ``order``
+    columns (nulls sort first). Files are named ``part-00000`` onwards and
+    are all written, empty or not, so reading them in name order gives the
+    lines in order when parts never decrease along ``order``.
     """
+    columns = ["part", "line", *order]
     (
-        ranked.select("part", "position", "line")
-        .rdd.map(lambda r: ((r[0], r[1]), r[2]))
+        ranked.select(*columns)
+        .rdd.map(lambda r: ((r[0], *[_null_first(v) for v in r[2:]]), r[1]))
         .repartitionAndSortWithinPartitions(parts, partitionFunc=lambda key: key[0])
         .map(lambda kv: kv[1])
         .saveAsTextFile(path)
