@@ -16,8 +16,6 @@ otherwise formats in an Arrow-batched pandas UDF.
 
 from __future__ import annotations
 
-import math
-
 import pandas as pd
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -43,41 +41,59 @@ def record_field(c: Column | str, index: int) -> Column:
     return F.get(F.split(_col(c), "[\t\u0001]"), index)
 
 
-def shortest_java_text(x: float | None) -> str | None:
-    """Java's ``Double.toString`` text with shortest round-trip digits."""
-    if x is None:
-        return None
-    if math.isnan(x):
-        return "NaN"
-    if math.isinf(x):
-        return "Infinity" if x > 0 else "-Infinity"
-    if x == 0:
-        return "-0.0" if math.copysign(1.0, x) < 0 else "0.0"
-    sign = "-" if x < 0 else ""
-    text = repr(abs(x))  # Python's repr gives the shortest round-trip digits
-    mantissa, _, exp_text = text.partition("e")
-    exponent = int(exp_text) if exp_text else 0
-    whole, _, fraction = mantissa.partition(".")
-    digits = whole + fraction
-    point = len(whole) + exponent  # value = 0.<digits> * 10**point
-    stripped = digits.lstrip("0")
-    point -= len(digits) - len(stripped)
-    digits = stripped.rstrip("0")
-    if 1e-3 <= abs(x) < 1e7:
-        if point <= 0:
-            body = "0." + "0" * (-point) + digits
-        elif point >= len(digits):
-            body = digits + "0" * (point - len(digits)) + ".0"
+def _java_text_formatter():
+    """Build the formatter as a closure.
+
+    Python workers receive it by value, so they need nothing from this
+    package on their path; only the standard library is used inside.
+    """
+    import math
+
+    def shortest_java_text(x: float | None) -> str | None:
+        """Java's ``Double.toString`` text with shortest round-trip digits."""
+        if x is None:
+            return None
+        if math.isnan(x):
+            return "NaN"
+        if math.isinf(x):
+            return "Infinity" if x > 0 else "-Infinity"
+        if x == 0:
+            return "-0.0" if math.copysign(1.0, x) < 0 else "0.0"
+        sign = "-" if x < 0 else ""
+        text = repr(abs(x))  # Python's repr gives the shortest round-trip digits
+        mantissa, _, exp_text = text.partition("e")
+        exponent = int(exp_text) if exp_text else 0
+        whole, _, fraction = mantissa.partition(".")
+        digits = whole + fraction
+        point = len(whole) + exponent  # value = 0.<digits> * 10**point
+        stripped = digits.lstrip("0")
+        point -= len(digits) - len(stripped)
+        digits = stripped.rstrip("0")
+        if 1e-3 <= abs(x) < 1e7:
+            if point <= 0:
+                body = "0." + "0" * (-point) + digits
+            elif point >= len(digits):
+                body = digits + "0" * (point - len(digits)) + ".0"
+            else:
+                body = digits[:point] + "." + digits[point:]
         else:
-            body = digits[:point] + "." + digits[point:]
-    else:
-        body = digits[0] + "." + (digits[1:] or "0") + "E" + str(point - 1)
-    return sign + body
+            body = digits[0] + "." + (digits[1:] or "0") + "E" + str(point - 1)
+        return sign + body
+
+    return shortest_java_text
+
+
+shortest_java_text = _java_text_formatter()
+
+
+def _java_text_udf():
+    fmt = shortest_java_text
 
+    @F.pandas_udf(T.StringType())
+    def java_text(values: pd.Series) -> pd.Series:
+        return values.map(lambda v: None if pd.isna(v) else fmt(float(v)))
 
-@F.pandas_udf(T.StringType())
-def _java_double_text_udf(values: pd.Series) -> pd.Series:
-    return values.map(lambda v: None if pd.isna(v) else shortest_java_text(float(v)))
+    return java_text
 
 
 # Per Spark application: does the JVM's cast already print shortest digits?
@@ -110,5 +126,5 @@ def java_double_text(c: Column | str, method: str = "auto") -> Column:
     if method == "jvm":
         return c.cast("double").cast("string")
     if method == "python":
-        return _java_double_text_udf(c.cast("double"))
+        return _java_text_udf()(c.cast("double"))
     raise ValueError(f"unknown method {method!r}")

@@ -12,10 +12,11 @@ Text fields are cleaned of tabs, U+0001 and line breaks before writing (see
 :func:`~replyclock.functions.text.clean_delimiters`), doubles are printed as
 Java prints them, and no writer overwrites an existing folder.
 
-SequenceFiles and the five ranked part files go through the RDD API: a
-SequenceFile has no DataFrame writer, and only the RDD text writer emits a
+SequenceFiles and the five ranked part files are saved through the RDD API:
+a SequenceFile has no DataFrame writer, and only the RDD text writer emits a
 file for every partition, empty ones included, which a fixed count of part
-files needs. Both carry ranking rows (one per author), never posts.
+files needs. Routing and sorting stay in the JVM; Python only hands the
+finished rows to the writer, and they are ranking rows (one per author).
 """
 
 from __future__ import annotations
@@ -142,9 +143,23 @@ def tuple_line(speed: str = "answer_speed", user_id: str = "user_id",
     )
 
 
-def _null_first(value):
-    # Python sorts str by code point, which is the UTF-8 byte order Spark uses.
-    return (value is not None, value)
+def partition_keys(spark: SparkSession, parts: int) -> list[int]:
+    """For each partition index 0 .. parts-1, a bigint that hash partitioning sends there.
+
+    Hash partitioning places a row in ``pmod(hash(key), parts)``, the same
+    Murmur3 hash as the SQL ``hash`` function, so the keys are found by
+    hashing a few hundred small numbers (a bounded, one-off query).
+    """
+    probe = spark.range(0, 64 * parts).select(
+        "id", F.pmod(F.hash("id"), F.lit(parts)).alias("p")
+    )
+    first: dict[int, int] = {}
+    for row in probe.collect():
+        first.setdefault(row["p"], row["id"])
+    missing = [p for p in range(parts) if p not in first]
+    if missing:
+        raise RuntimeError(f"no key found for partitions {missing}")
+    return [first[p] for p in range(parts)]
 
 
 def write_ranked_parts(ranked: DataFrame, path: str, parts: int = 5,
@@ -152,18 +167,21 @@ def write_ranked_parts(ranked: DataFrame, path: str, parts: int = 5,
     """Write ``line`` into exactly ``parts`` files, file ``part`` holding its lines in ``order``.
 
     ``ranked`` has ``part`` (0 .. parts-1), ``line`` and the ``order``
-    columns (nulls sort first). Files are named ``part-00000`` onwards and
-    are all written, empty or not, so reading them in name order gives the
-    lines in order when parts never decrease along ``order``.
+    columns (nulls sort first). Rows are routed to their part and sorted in
+    the JVM; files are named ``part-00000`` onwards and all are written,
+    empty or not (the RDD text writer writes every partition), so reading
+    them in name order gives the lines in order when parts never decrease
+    along ``order``.
     """
-    columns = ["part", "line", *order]
-    (
-        ranked.select(*columns)
-        .rdd.map(lambda r: ((r[0], *[_null_first(v) for v in r[2:]]), r[1]))
-        .repartitionAndSortWithinPartitions(parts, partitionFunc=lambda key: key[0])
-        .map(lambda kv: kv[1])
-        .saveAsTextFile(path)
+    keys = partition_keys(ranked.sparkSession, parts)
+    route = F.element_at(F.array(*[F.lit(k).cast("long") for k in keys]), F.col("part") + 1)
+    ordered = (
+        ranked.withColumn("_route", route)
+        .repartition(parts, "_route")
+        .sortWithinPartitions(*[F.col(c).asc_nulls_first() for c in order])
+        .select("line")
     )
+    ordered.rdd.map(lambda r: r[0]).saveAsTextFile(path)
 
 
 def write_single_file(lines: DataFrame, path: str, order: str = "position") -> None:
