@@ -67,9 +67,10 @@ def rank_answerers(posts: DataFrame, users: DataFrame, rules: RankingRules = HIV
     people = select_users(users, rules)
     joined = join_users(means, people).select("user_id", "display_name", "answer_speed")
     if rules.collapse_duplicate_users:
-        # The join output is already clustered by user_id, so this needs no
-        # further shuffle.
-        joined = joined.dropDuplicates(["user_id", "display_name"])
+        # Every row of one (user_id, display_name) has the same speed, so a
+        # plain distinct gives one row per pair. The join output is already
+        # clustered by user_id, so this needs no further shuffle.
+        joined = joined.distinct()
     return sort_by_mean(joined) if ordered else joined
 
 
@@ -150,7 +151,8 @@ def speeds_by_rules(posts: DataFrame, users: DataFrame, rule_sets: dict[str, Ran
     for name in rule_sets:
         cond = F.col(name).isNotNull()
         present = cond if present is None else present | cond
-    return out.where(present).dropDuplicates(["user_id", "display_name"])
+    # Rows of one (user_id, display_name) carry the same speeds.
+    return out.where(present).distinct()
 
 
 def user_latency_sums(posts: DataFrame, rules: RankingRules = RDD) -> DataFrame:
