@@ -135,3 +135,20 @@ def test_posts_dump_matches_table(spark, data_root):
     differ = ingested.exceptAll(table).count() + table.exceptAll(ingested).count()
     assert differ <= 0.01 * table.count()
     assert ingested.columns == POSTS.columns
+
+
+def test_quarantine_pass_with_and_without_parse_failures(spark, scratch):
+    # Made-up dumps: only truncated rows, then also a well-shaped row with a bad entity.
+    for name, lines, broken in (
+        ("cut", ['<row Id="1" />', '<row Id="2', "<users>"], ['<row Id="2']),
+        ("entity", ['<row Id="1" />', '<row Id="2', '<row Id="3" DisplayName="&x;" />'],
+         ['<row Id="2', '<row Id="3" DisplayName="&x;" />']),
+    ):
+        dump = os.path.join(scratch, name)
+        os.makedirs(dump)
+        with open(os.path.join(dump, "d.xml"), "w", encoding="utf-8") as fh:
+            fh.write("\n".join(lines) + "\n")
+        quarantine = os.path.join(scratch, name + "_q")
+        result = xml_dump.ingest_dump(spark, dump, USERS, os.path.join(scratch, name + "_t"), quarantine)
+        assert result.broken_lines == len(broken)
+        assert sorted(r["line"] for r in spark.read.parquet(quarantine).collect()) == sorted(broken)
