@@ -14,9 +14,14 @@ so framing can repeat. Each line is classified as
 Row lines are decoded with Spark's ``from_xml`` against an all-string schema
 holding only the dump's known attributes (unknown ones are ignored), so
 entities and character references are decoded in the JVM and an absent
-attribute is null. A strict shape check guards ``from_xml``, which on its own
-accepts text after the element. Integer columns then go through the strict
-parse of :mod:`replyclock.functions.ids`.
+attribute is null; the XML parser rejects anything not well-formed. It does
+accept text after the element, so a shape check guards it: the line opens a
+``row`` element, holds exactly one ``<`` (attribute values may not contain
+one), and after the closing quote of its last attribute has nothing but
+``/>`` and white space. The check reads the line's ends and searches it for
+``<``; it never walks the line with a regular expression, which on long
+bodies would cost as much as the parse. Integer columns then go through
+the strict parse of :mod:`replyclock.functions.ids`.
 
 Everything here is a lazy DataFrame transformation over a ``value`` column of
 lines, so it reads from ``spark.read.text`` folders and from tables of lines
@@ -36,13 +41,11 @@ from replyclock.schemas import POSTS, USERS, DumpLayout
 
 # After leading white space the line starts a row element.
 ROW_START = r"^\s*<row"
-# One empty row element with at least one quoted attribute and nothing after
-# it but white space. Quoted values may not hold '<' (XML forbids it);
-# entities and duplicate attributes are left to the XML parser.
-ROW_SHAPE = (
-    r"^\s*<row(?:\s++[A-Za-z_:][-A-Za-z0-9_.:]*+\s*+=\s*+"
-    r"(?:\"[^\"<]*+\"|'[^'<]*+'))++\s*+/>\s*+\z"
-)
+# A row element's name is followed by white space before its attributes.
+ROW_OPEN = r"^\s*<row\s"
+# What may follow the closing quote of the last attribute: the end of the
+# empty element and white space.
+ROW_CLOSE = r"^\s*/>\s*\z"
 BLANK_LINE = r"^\s*\z"
 DECLARATION = r"^\s*<\?xml\s[^>]*\?>\s*\z"
 
@@ -66,6 +69,23 @@ def _parse_schema(layout: DumpLayout) -> str:
     return f"{fields}, `_corrupt_record` STRING"
 
 
+def row_shaped(value: Column) -> Column:
+    """True when a line is shaped like one empty row element and nothing else.
+
+    Together with a successful XML parse this makes a row line.
+    """
+    first_lt = F.instr(value, "<")
+    after_double = F.substring_index(value, '"', -1)
+    after_single = F.substring_index(value, "'", -1)
+    # The text after the last quote of either kind is the shorter one.
+    tail = F.when(F.length(after_double) <= F.length(after_single), after_double).otherwise(after_single)
+    return (
+        value.rlike(ROW_OPEN)
+        & (F.call_function("locate", F.lit("<"), value, first_lt + 1) == 0)
+        & tail.rlike(ROW_CLOSE)
+    )
+
+
 def classify_lines(lines: DataFrame, layout: DumpLayout) -> DataFrame:
     """Add ``kind`` and the parsed attributes (struct ``attrs``) to each line.
 
@@ -73,7 +93,7 @@ def classify_lines(lines: DataFrame, layout: DumpLayout) -> DataFrame:
     every other kind.
     """
     value = F.col("value")
-    shaped = value.rlike(ROW_SHAPE)
+    shaped = row_shaped(value)
     parsed = F.when(shaped, F.from_xml(value, _parse_schema(layout), _FROM_XML_OPTIONS))
     # The parse happens inside a generator: Catalyst cannot push later filters
     # or inline later field references through it, so every line is parsed
@@ -224,7 +244,7 @@ def ingest_dump(
         require_clean_ids(bad_ids(lines, layout))
     classified = classify_lines(lines, layout)
     kind = F.col("kind")
-    unshaped = F.col("value").rlike(ROW_START) & ~F.col("value").rlike(ROW_SHAPE)
+    unshaped = F.col("value").rlike(ROW_START) & ~row_shaped(F.col("value"))
     observation = Observation(f"ingest_{layout.name}")
     observed = classified.observe(
         observation,

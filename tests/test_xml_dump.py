@@ -152,3 +152,26 @@ def test_quarantine_pass_with_and_without_parse_failures(spark, scratch):
         result = xml_dump.ingest_dump(spark, dump, USERS, os.path.join(scratch, name + "_t"), quarantine)
         assert result.broken_lines == len(broken)
         assert sorted(r["line"] for r in spark.read.parquet(quarantine).collect()) == sorted(broken)
+
+
+@pytest.mark.parametrize(
+    "line,kind",
+    [
+        ('<row Id="1" />', "row"),
+        ('\t<row Id="1" Ünï="x"/>  ', "row"),
+        ("<row Id='1' Title='say \"hi\" /> ok' />", "row"),
+        ('<row Id="1"/> x/>', "broken"),
+        ('<row Id="1"/><row Id="2"/>', "broken"),
+        ('<row Id=1 />', "broken"),
+        ('<row Id="1"Title="x" />', "broken"),
+        ('<row Id="1" Title="a &lt; b" / >', "broken"),
+        ('<row Id="1" Title="a\u0001b" />', "broken"),
+        ("<rows>", "broken"),
+        ("<posts>", "other"),
+        ('<rowx Id="1" />', "broken"),
+    ],
+)
+def test_row_line_edges(spark, line, kind):
+    # Made-up lines probing the edges of a well-formed row element.
+    df = spark.createDataFrame([(line,)], "value string")
+    assert xml_dump.classify_lines(df, USERS).first()["kind"] == kind
