@@ -62,11 +62,11 @@ def with_position(df: DataFrame, order: list[Column], num_partitions: int | None
 
 
 def range_split_points(keys: DataFrame, column: str, parts: int = 5,
-                       accuracy: int = 100_000) -> DataFrame:
+                       accuracy: int = 10_000) -> DataFrame:
     """``parts - 1`` split points that cut ``column`` into ranges of similar size.
 
     Uses the distributed quantile sketch of ``percentile_approx``; with the
-    default accuracy the rank error is at most n / 100000. Each split value
+    default accuracy the rank error is at most n / 10000. Each split value
     is a key from the data, and the values never decrease.
     """
     fractions = [i / parts for i in range(1, parts)]
