@@ -49,11 +49,18 @@ def ingest_dump_folders(spark: SparkSession, posts_dump: str, users_dump: str, f
 
 
 def quarantine_xml_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lines of either dump that start like a row but cannot be read as one."""
+    """Lines of either dump that start like a row but cannot be read as one.
+
+    The lines are written as their own Parquet table, apart from any
+    ingested table, and the stored rows are returned.
+    """
     posts_lines, users_lines = dump_lines(spark, data_dir)
-    return xml_dump.quarantined_lines(posts_lines, POSTS).unionByName(
+    quarantined = xml_dump.quarantined_lines(posts_lines, POSTS).unionByName(
         xml_dump.quarantined_lines(users_lines, USERS)
     )
+    path = f"{new_run_folder(spark, 'quarantine-xml-lines')}/quarantine.parquet"
+    quarantined.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
 
 
 def bad_id_report(spark: SparkSession, data_dir: str) -> DataFrame:
