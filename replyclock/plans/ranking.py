@@ -34,7 +34,7 @@ from replyclock.operators.selection import (
     select_questions,
     select_users,
 )
-from replyclock.rules import HIVE, RDD, RankingRules
+from replyclock.rules import HIVE, MAPREDUCE, RDD, RankingRules
 
 
 def kept_pairs(posts: DataFrame, rules: RankingRules) -> DataFrame:
@@ -155,6 +155,67 @@ def speeds_by_rules(posts: DataFrame, users: DataFrame, rule_sets: dict[str, Ran
     return out.where(present).distinct()
 
 
+def latency_profile(posts: DataFrame, rules: RankingRules = MAPREDUCE,
+                    accuracy: int = 10_000) -> DataFrame:
+    """Per author, the spread of kept latencies behind a mean, in seconds.
+
+    ``(owner_user_id, answer_count, fastest_seconds, median_seconds,
+    p90_seconds, slowest_seconds, answer_speed, epoch_zero_pairs)``. The
+    median and 90th percentile come from ``percentile_approx`` (a bounded
+    sketch per task, so a hot author's values are never gathered in one
+    place; rank error at most count / ``accuracy``); the other columns are
+    exact. ``epoch_zero_pairs`` counts kept pairs in which a missing or
+    malformed date was read as epoch 0 — the pairs that turn a mean of
+    minutes into one of decades under rules that read bad dates as 0.
+    """
+    require_type = rules.require_question_type
+    q_cond = F.col("accepted_answer_id").isNotNull()
+    if require_type:
+        q_cond = q_cond & (F.col("post_type_id") == QUESTION)
+    questions = posts.where(q_cond).select(
+        "accepted_answer_id",
+        parse_instant("creation_date").alias("q_at"),
+        is_blank("creation_date").alias("q_blank"),
+    )
+    answers = posts.where(
+        (F.col("post_type_id") == ANSWER) & F.col("owner_user_id").isNotNull()
+    ).select(
+        F.col("post_id").alias("answer_id"),
+        "owner_user_id",
+        parse_instant("creation_date").alias("a_at"),
+        is_blank("creation_date").alias("a_blank"),
+    )
+    pairs = join_accepted_answers(questions, answers).select(
+        "owner_user_id",
+        (
+            _rule_time(F.col("a_at"), F.col("a_blank"), rules)
+            - _rule_time(F.col("q_at"), F.col("q_blank"), rules)
+        ).alias("latency"),
+        (F.col("q_at").isNull() | F.col("a_at").isNull()).alias("zero_date"),
+    )
+    kept = keep_min_latency(pairs, rules)
+    units = float(rules.units_per_second)
+    quantiles = F.percentile_approx("latency", F.array(F.lit(0.5), F.lit(0.9)), F.lit(accuracy))
+    per_author = kept.groupBy("owner_user_id").agg(
+        F.count(F.lit(1)).alias("answer_count"),
+        F.min("latency").alias("_min"),
+        quantiles.alias("_q"),
+        F.max("latency").alias("_max"),
+        F.sum(F.col("latency").cast(TOTAL_TYPE)).alias("_total"),
+        F.count(F.when(F.col("zero_date"), 1)).alias("epoch_zero_pairs"),
+    )
+    return per_author.select(
+        "owner_user_id",
+        "answer_count",
+        (F.col("_min") / units).alias("fastest_seconds"),
+        (F.col("_q")[0] / units).alias("median_seconds"),
+        (F.col("_q")[1] / units).alias("p90_seconds"),
+        (F.col("_max") / units).alias("slowest_seconds"),
+        mean_from_totals("_total", "answer_count", rules.units_per_second).alias("answer_speed"),
+        "epoch_zero_pairs",
+    )
+
+
 def user_latency_sums(posts: DataFrame, rules: RankingRules = RDD) -> DataFrame:
     """Per author: kept answers, total latency in ms and mean seconds (RDD rules)."""
     if rules.precision != "millis":

@@ -61,3 +61,13 @@ def user_latency_sums(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per author under the RDD rules: kept answers, total ms and mean seconds."""
     (posts,) = read_tables(spark, data_dir, "posts")
     return ranking.user_latency_sums(posts, RDD)
+
+
+def answer_latency_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per author under the MapReduce rules: how kept latencies spread behind the mean.
+
+    Count, fastest, median, 90th percentile, slowest and mean in seconds, and
+    how many kept pairs read a missing or malformed date as epoch 0.
+    """
+    (posts,) = read_tables(spark, data_dir, "posts")
+    return ranking.latency_profile(posts, MAPREDUCE)

@@ -102,3 +102,44 @@ def test_presets_match_brute_force(spark, posts, users):
     expected = brute_force(posts, [(o, None) for o in {x[4] for x in posts if x[4] is not None}],
                            RDD.with_options(drop_user_zero=False, collapse_duplicate_users=True))
     assert set(sums) == {r[0] for r in expected}
+
+
+def _profile_brute_force(posts, rules):
+    per_owner = defaultdict(list)
+    for q in posts:
+        q_id, q_type, q_acc, q_date, _ = q
+        if q_acc is None or (rules.require_question_type and q_type != 1):
+            continue
+        for a in posts:
+            a_id, a_type, _, a_date, a_owner = a
+            if a_id != q_acc or a_type != 2 or a_owner is None:
+                continue
+            qt, at = _time(q_date, rules), _time(a_date, rules)
+            if qt is None or at is None or at - qt < rules.min_latency:
+                continue
+            zero = _millis(q_date) is None or _millis(a_date) is None
+            per_owner[a_owner].append((at - qt, zero))
+    return per_owner
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(posts=post_rows)
+def test_latency_profile_matches_brute_force(spark, posts):
+    from replyclock.plans.ranking import latency_profile
+
+    p = spark.createDataFrame(posts, "post_id bigint, post_type_id int, accepted_answer_id bigint, "
+                                     "creation_date string, owner_user_id bigint")
+    got = {r["owner_user_id"]: r for r in latency_profile(p, MAPREDUCE).collect()}
+    want = _profile_brute_force(posts, MAPREDUCE)
+    assert set(got) == set(want)
+    for owner, pairs in want.items():
+        lat = sorted(x for x, _ in pairs)
+        row = got[owner]
+        n = len(lat)
+        assert row["answer_count"] == n
+        assert row["fastest_seconds"] == lat[0] / 1000 and row["slowest_seconds"] == lat[-1] / 1000
+        assert row["answer_speed"] == float(sum(lat)) / float(n) / 1000.0
+        assert row["epoch_zero_pairs"] == sum(1 for _, z in pairs if z)
+        for p_, col in ((0.5, "median_seconds"), (0.9, "p90_seconds")):
+            v = row[col] * 1000
+            assert sum(x < v for x in lat) <= p_ * n and sum(x <= v for x in lat) >= p_ * n
