@@ -89,14 +89,14 @@ def ranking_input(posts_lines: DataFrame) -> DataFrame:
     per cent of the dump's bytes — is written to the checkpoint folder and
     read by both sides.
     """
-    return xml_dump.ingest_posts(posts_lines).select(*RANKING_COLUMNS).checkpoint()
+    return xml_dump.ingest_posts(posts_lines, RANKING_COLUMNS).checkpoint()
 
 
 def rank_dumps(posts_lines: DataFrame, users_lines: DataFrame, rules: RankingRules,
                ordered: bool = True) -> DataFrame:
     """A ranking computed straight from dump lines (the posts dump is parsed once)."""
     posts = ranking_input(posts_lines)
-    users = xml_dump.ingest_users(users_lines)
+    users = xml_dump.ingest_users(users_lines, ("user_id", "display_name"))
     return ranking.rank_answerers(posts, users, rules, ordered=ordered)
 
 

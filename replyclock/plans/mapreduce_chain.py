@@ -37,8 +37,8 @@ PARTS = 5
 MIN_LATENCY_MS = MAPREDUCE.min_latency
 
 
-def _row_lines(lines: DataFrame, layout) -> DataFrame:
-    return classify_lines(lines, layout).where(F.col("kind") == "row")
+def _row_lines(lines: DataFrame, layout, attributes) -> DataFrame:
+    return classify_lines(lines, layout, attributes).where(F.col("kind") == "row")
 
 
 def question_answer_pairs(posts_lines: DataFrame) -> DataFrame:
@@ -52,10 +52,10 @@ def question_answer_pairs(posts_lines: DataFrame) -> DataFrame:
     """
     # Both sides read the same parsed rows: parse once, keep the five
     # attributes the job uses, and checkpoint them.
+    used = ("Id", "PostTypeId", "AcceptedAnswerId", "CreationDate", "OwnerUserId")
     rows = (
-        _row_lines(posts_lines, POSTS)
-        .select(*[attribute(a).alias(f"_{a}") for a in
-                  ("Id", "PostTypeId", "AcceptedAnswerId", "CreationDate", "OwnerUserId")])
+        _row_lines(posts_lines, POSTS, used)
+        .select(*[attribute(a).alias(f"_{a}") for a in used])
         .checkpoint()
         .select(F.struct("*").alias("attrs"))
     )
@@ -84,7 +84,7 @@ def user_means(pairs: DataFrame, users_lines: DataFrame) -> DataFrame:
         F.col("latency") >= F.lit(MIN_LATENCY_MS).cast("long")
     )
     means = mean_per_key(kept, MAPREDUCE.units_per_second, key="owner_id")
-    users = _row_lines(users_lines, USERS).where(is_long_text(attribute("Id"))).select(
+    users = _row_lines(users_lines, USERS, ("Id", "DisplayName")).where(is_long_text(attribute("Id"))).select(
         parse_integer(attribute("Id")).alias("user_id"),
         attribute("DisplayName").alias("display_name"),
     )

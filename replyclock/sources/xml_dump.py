@@ -64,9 +64,16 @@ def _root_tag(layout: DumpLayout) -> str:
     return rf"^\s*</?{layout.root}\s*>\s*\z"
 
 
-def _parse_schema(layout: DumpLayout) -> str:
-    fields = ", ".join(f"`_{attr}` STRING" for attr, _, _ in layout.attributes)
-    return f"{fields}, `_corrupt_record` STRING"
+def _parse_schema(attributes) -> str:
+    fields = "".join(f"`_{attr}` STRING, " for attr in attributes)
+    return f"{fields}`_corrupt_record` STRING"
+
+
+def _attributes_for(layout: DumpLayout, columns=None) -> list[str]:
+    """The dump attributes behind ``columns`` (all of them when None)."""
+    if columns is None:
+        return [attr for attr, _, _ in layout.attributes]
+    return [attr for attr, column, _ in layout.attributes if column in columns]
 
 
 def row_shaped(value: Column) -> Column:
@@ -86,15 +93,19 @@ def row_shaped(value: Column) -> Column:
     )
 
 
-def classify_lines(lines: DataFrame, layout: DumpLayout) -> DataFrame:
+def classify_lines(lines: DataFrame, layout: DumpLayout, attributes=None) -> DataFrame:
     """Add ``kind`` and the parsed attributes (struct ``attrs``) to each line.
 
-    ``attrs`` holds the decoded attribute texts for row lines and is null for
-    every other kind.
+    ``attrs`` holds the decoded texts of ``attributes`` (all of the layout's
+    when None) for row lines and is null for every other kind. The whole
+    line is checked either way; naming fewer attributes only saves decoding
+    them, which on long bodies is a third of the parse.
     """
+    if attributes is None:
+        attributes = _attributes_for(layout)
     value = F.col("value")
     shaped = row_shaped(value)
-    parsed = F.when(shaped, F.from_xml(value, _parse_schema(layout), _FROM_XML_OPTIONS))
+    parsed = F.when(shaped, F.from_xml(value, _parse_schema(attributes), _FROM_XML_OPTIONS))
     # The parse happens inside a generator: Catalyst cannot push later filters
     # or inline later field references through it, so every line is parsed
     # exactly once however many attributes and conditions use the result.
@@ -124,35 +135,41 @@ def attribute(attr: str) -> Column:
     return F.col(f"attrs.`_{attr}`")
 
 
-def typed_columns(layout: DumpLayout) -> list[Column]:
-    """Columns of the typed table, built from the parsed attributes."""
+def typed_columns(layout: DumpLayout, columns=None) -> list[Column]:
+    """Columns of the typed table (or just ``columns``), built from the parsed attributes."""
     out = []
     for attr, column, kind in layout.attributes:
+        if columns is not None and column not in columns:
+            continue
         raw = attribute(attr)
         typed = raw if kind == "string" else parse_integer(raw, kind)
         out.append(typed.alias(column))
     return out
 
 
-def ingest_rows(lines: DataFrame, layout: DumpLayout) -> DataFrame:
-    """The typed table of a dump: one row per row line, in the layout's schema."""
-    classified = classify_lines(lines, layout)
-    return classified.where(F.col("kind") == "row").select(*typed_columns(layout))
+def ingest_rows(lines: DataFrame, layout: DumpLayout, columns=None) -> DataFrame:
+    """The typed table of a dump: one row per row line, in the layout's schema.
 
+    With ``columns``, only those columns are decoded and returned; which
+    lines count as rows does not change.
+    """
+    classified = classify_lines(lines, layout, _attributes_for(layout, columns))
+    return classified.where(F.col("kind") == "row").select(*typed_columns(layout, columns))
 
-def ingest_posts(lines: DataFrame) -> DataFrame:
-    """Typed posts from posts dump lines."""
-    return ingest_rows(lines, POSTS)
 
+def ingest_posts(lines: DataFrame, columns=None) -> DataFrame:
+    """Typed posts from posts dump lines (optionally only some columns)."""
+    return ingest_rows(lines, POSTS, columns)
 
-def ingest_users(lines: DataFrame) -> DataFrame:
-    """Typed users from users dump lines."""
-    return ingest_rows(lines, USERS)
+
+def ingest_users(lines: DataFrame, columns=None) -> DataFrame:
+    """Typed users from users dump lines (optionally only some columns)."""
+    return ingest_rows(lines, USERS, columns)
 
 
 def quarantined_lines(lines: DataFrame, layout: DumpLayout) -> DataFrame:
     """Lines that start like a row but are not one: ``(dump, line)``, as stored."""
-    classified = classify_lines(lines, layout)
+    classified = classify_lines(lines, layout, attributes=())
     return classified.where(F.col("kind") == "broken").select(
         F.lit(layout.name).alias("dump"), F.col("value").alias("line")
     )
@@ -160,7 +177,7 @@ def quarantined_lines(lines: DataFrame, layout: DumpLayout) -> DataFrame:
 
 def line_counts(lines: DataFrame, layout: DumpLayout) -> DataFrame:
     """One row accounting for every line of a dump by kind."""
-    classified = classify_lines(lines, layout)
+    classified = classify_lines(lines, layout, attributes=())
     kind = F.col("kind")
     return classified.agg(
         F.count(F.lit(1)).alias("total_lines"),
@@ -177,7 +194,7 @@ def bad_ids(lines: DataFrame, layout: DumpLayout) -> DataFrame:
     Columns ``(dump, attribute, raw_text, line)``; one row per offending
     (line, attribute).
     """
-    classified = classify_lines(lines, layout).where(F.col("kind") == "row")
+    classified = classify_lines(lines, layout, layout.id_attributes).where(F.col("kind") == "row")
     checks = F.array(
         *[
             F.struct(F.lit(attr).alias("attribute"), attribute(attr).alias("raw_text"))

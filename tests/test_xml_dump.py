@@ -175,3 +175,12 @@ def test_row_line_edges(spark, line, kind):
     # Made-up lines probing the edges of a well-formed row element.
     df = spark.createDataFrame([(line,)], "value string")
     assert xml_dump.classify_lines(df, USERS).first()["kind"] == kind
+
+
+def test_kinds_do_not_depend_on_decoded_attributes(spark, data_root):
+    for table, layout in (("posts_xml", POSTS), ("users_xml", USERS)):
+        lines = spark.read.parquet(f"{data_root}/odd/{table}.parquet")
+        full = xml_dump.classify_lines(lines, layout).select("value", "kind")
+        for attributes in ((), layout.id_attributes):
+            narrow = xml_dump.classify_lines(lines, layout, attributes).select("value", "kind")
+            assert full.exceptAll(narrow).count() == 0 and narrow.exceptAll(full).count() == 0
