@@ -81,14 +81,17 @@ def row_shaped(value: Column) -> Column:
 
     Together with a successful XML parse this makes a row line.
     """
-    first_lt = F.instr(value, "<")
     after_double = F.substring_index(value, '"', -1)
     after_single = F.substring_index(value, "'", -1)
     # The text after the last quote of either kind is the shorter one.
-    tail = F.when(F.length(after_double) <= F.length(after_single), after_double).otherwise(after_single)
+    # Both are suffixes of the line, so byte lengths order them like character counts.
+    tail = F.when(
+        F.octet_length(after_double) <= F.octet_length(after_single), after_double
+    ).otherwise(after_single)
     return (
         value.rlike(ROW_OPEN)
-        & (F.call_function("locate", F.lit("<"), value, first_lt + 1) == 0)
+        # Exactly one "<": a split on it, stopped after three pieces, gives two.
+        & (F.size(F.split(value, "<", 3)) == 2)
         & tail.rlike(ROW_CLOSE)
     )
 
