@@ -83,39 +83,37 @@ def row_shaped(value: Column) -> Column:
     """
     after_double = F.substring_index(value, '"', -1)
     after_single = F.substring_index(value, "'", -1)
-    # The text after the last quote of either kind is the shorter one.
-    # Both are suffixes of the line, so byte lengths order them like character counts.
-    tail = F.when(
-        F.octet_length(after_double) <= F.octet_length(after_single), after_double
-    ).otherwise(after_single)
+    # The text after the last quote must be "/>" and white space. Such text
+    # holds no quote, so whichever kind of quote matches is the last one.
+    closed = after_double.rlike(ROW_CLOSE) | after_single.rlike(ROW_CLOSE)
     return (
         value.rlike(ROW_OPEN)
         # Exactly one "<": a split on it, stopped after three pieces, gives two.
         & (F.size(F.split(value, "<", 3)) == 2)
-        & tail.rlike(ROW_CLOSE)
+        & closed
     )
 
 
 def classify_lines(lines: DataFrame, layout: DumpLayout, attributes=None) -> DataFrame:
-    """Add ``kind`` and the parsed attributes (struct ``attrs``) to each line.
+    """Add ``kind``, ``shaped`` and the parsed attributes (struct ``attrs``) to each line.
 
-    ``attrs`` holds the decoded texts of ``attributes`` (all of the layout's
-    when None) for row lines and is null for every other kind. The whole
-    line is checked either way; naming fewer attributes only saves decoding
-    them, which on long bodies is a third of the parse.
+    ``shaped`` tells whether the line passed :func:`row_shaped`; ``attrs``
+    holds the decoded texts of ``attributes`` (all of the layout's when None)
+    for row lines and is null for every other kind. The whole line is
+    checked either way; naming fewer attributes only saves decoding them,
+    which on long bodies is a third of the parse.
     """
     if attributes is None:
         attributes = _attributes_for(layout)
-    value = F.col("value")
-    shaped = row_shaped(value)
+    shaped_lines = lines.select("value", row_shaped(F.col("value")).alias("shaped"))
+    value, shaped = F.col("value"), F.col("shaped")
     parsed = F.when(shaped, F.from_xml(value, _parse_schema(attributes), _FROM_XML_OPTIONS))
     # The parse happens inside a generator: Catalyst cannot push later filters
     # or inline later field references through it, so every line is parsed
     # exactly once however many attributes and conditions use the result.
-    with_parse = lines.select(
-        F.inline(F.array(F.struct(value.alias("value"), parsed.alias("_parsed"))))
+    with_parse = shaped_lines.select(
+        F.inline(F.array(F.struct(value.alias("value"), shaped.alias("shaped"), parsed.alias("_parsed"))))
     )
-    value = F.col("value")
     is_row = F.col("_parsed").isNotNull() & F.col("_parsed._corrupt_record").isNull()
     kind = (
         F.when(is_row, F.lit("row"))
@@ -129,6 +127,7 @@ def classify_lines(lines: DataFrame, layout: DumpLayout, attributes=None) -> Dat
     return with_parse.select(
         value,
         kind.alias("kind"),
+        shaped,
         F.when(is_row, F.col("_parsed")).alias("attrs"),
     )
 
@@ -264,7 +263,7 @@ def ingest_dump(
         require_clean_ids(bad_ids(lines, layout))
     classified = classify_lines(lines, layout)
     kind = F.col("kind")
-    unshaped = F.col("value").rlike(ROW_START) & ~row_shaped(F.col("value"))
+    unshaped = F.col("value").rlike(ROW_START) & ~F.col("shaped")
     observation = Observation(f"ingest_{layout.name}")
     observed = classified.observe(
         observation,
@@ -282,8 +281,10 @@ def ingest_dump(
     if quarantine_path is not None:
         if metrics["broken_lines"] == metrics["unshaped_lines"]:
             # Every broken line already fails the shape check, so the
-            # quarantine pass is a regex scan that parses nothing.
-            broken = lines.where(unshaped).select(
+            # quarantine pass checks shapes and parses nothing.
+            broken = lines.where(
+                F.col("value").rlike(ROW_START) & ~row_shaped(F.col("value"))
+            ).select(
                 F.lit(layout.name).alias("dump"), F.col("value").alias("line")
             )
         else:
