@@ -30,3 +30,16 @@ def test_ranking_plan(spark, data_root):
 def test_aggregation_is_partial(spark, data_root):
     plan = _explain(rankings.fastest_answerers_millis_tables(spark, f"{data_root}/sf0.01"))
     assert "partial_sum" in plan and "partial_count" in plan
+
+
+def test_each_dump_line_is_parsed_once(spark, data_root):
+    from replyclock.plans.dumps import dump_lines, rank_dumps
+    from replyclock.rules import HIVE
+    from replyclock.sources import xml_dump
+
+    posts_lines, users_lines = dump_lines(spark, f"{data_root}/sf0.01")
+    ingest = xml_dump.ingest_posts(posts_lines).where("post_id > 10 AND owner_user_id IS NOT NULL")
+    assert _explain(ingest, "simple").count("from_xml(") == 1
+    # The posts side is parsed once into a checkpoint; the plan parses users once.
+    ranked = rank_dumps(posts_lines, users_lines, HIVE)
+    assert _explain(ranked, "simple").count("from_xml(") == 1
