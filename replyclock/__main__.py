@@ -1,7 +1,7 @@
 """Command line: run the ranking jobs on a cluster with spark-submit or locally.
 
-    python -m replyclock mapreduce-ranking POSTS_DUMP USERS_DUMP OUTPUT
-    python -m replyclock rdd-ranking USERS_DUMP POSTS_DUMP OUTPUT
+    python -m replyclock mapreduce-ranking POSTS_DUMP USERS_DUMP OUTPUT [--strict-ids]
+    python -m replyclock rdd-ranking USERS_DUMP POSTS_DUMP OUTPUT [--strict-ids]
     python -m replyclock ingest POSTS_DUMP USERS_DUMP TABLES_FOLDER [--strict-ids]
     python -m replyclock rank DATA_DIR OUTPUT [--rules hive|mapreduce|rdd]
 
@@ -25,10 +25,12 @@ def _parser() -> argparse.ArgumentParser:
     mr.add_argument("posts_dump")
     mr.add_argument("users_dump")
     mr.add_argument("output")
+    mr.add_argument("--strict-ids", action="store_true", help="fail where the original job would stop on an id")
     rdd = sub.add_parser("rdd-ranking", help="users path, posts path, output path; one file of tuples")
     rdd.add_argument("users_dump")
     rdd.add_argument("posts_dump")
     rdd.add_argument("output")
+    rdd.add_argument("--strict-ids", action="store_true", help="fail where the original program would stop on an id")
     ingest = sub.add_parser("ingest", help="dumps to typed Parquet tables and quarantined lines")
     ingest.add_argument("posts_dump")
     ingest.add_argument("users_dump")
@@ -49,11 +51,12 @@ def run(argv: list[str], spark: SparkSession | None = None) -> int:
         if args.command == "mapreduce-ranking":
             from replyclock.plans.mapreduce_chain import mapreduce_ranking
 
-            mapreduce_ranking(spark, args.posts_dump, args.users_dump, args.output)
+            mapreduce_ranking(spark, args.posts_dump, args.users_dump, args.output,
+                              strict_ids=args.strict_ids)
         elif args.command == "rdd-ranking":
             from replyclock.plans.rdd_program import rdd_ranking
 
-            rdd_ranking(spark, args.users_dump, args.posts_dump, args.output)
+            rdd_ranking(spark, args.users_dump, args.posts_dump, args.output, strict_ids=args.strict_ids)
         elif args.command == "ingest":
             from replyclock.plans.dumps import ingest_dump_folders
 

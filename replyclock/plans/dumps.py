@@ -9,7 +9,10 @@ a DataFrame of lines.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from replyclock.functions.dates import not_blank
+from replyclock.functions.ids import is_long_text
 from replyclock.operators.ordering import sort_by_mean
 from replyclock.plans import ranking
 from replyclock.rules import HIVE, RankingRules
@@ -124,3 +127,48 @@ def fastest_answerers_from_dumps(spark: SparkSession, data_dir: str) -> DataFram
     posts_lines, users_lines = dump_lines(spark, data_dir)
     ranked = rank_dumps(posts_lines, users_lines, HIVE, ordered=False)
     return store_ranking(ranked, path=new_run_folder(spark, "fastest-answerers-from-dumps"))
+
+
+def _id_failures(rows: DataFrame, dump: str, checks: list[tuple[str, F.Column]]) -> DataFrame:
+    """Rows of ``(dump, attribute, raw_text, line)`` for each (attribute, applies) check that fails."""
+    out = None
+    for attr, applies in checks:
+        raw = xml_dump.attribute(attr)
+        part = rows.where(applies & ~is_long_text(raw)).select(
+            F.lit(dump).alias("dump"), F.lit(attr).alias("attribute"),
+            raw.alias("raw_text"), F.col("value").alias("line"),
+        )
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def strict_id_failures(posts_lines: DataFrame, users_lines: DataFrame, job: str) -> DataFrame:
+    """The id texts on which the original ``job`` (``"mapreduce"`` or ``"rdd"``) would stop.
+
+    MapReduce parses the accepted answer id of a type-1 question with one,
+    the own id of a type-2 answer whose owner is integer text, and every
+    users id that is not blank. The RDD program parses the accepted answer
+    id of any post with a date and an accepted answer, and the id and owner
+    of a type-2 answer with a date, an id and an owner; it reads bad users
+    ids as 0 instead of stopping. Only row lines are considered.
+    """
+    used = ("Id", "PostTypeId", "AcceptedAnswerId", "CreationDate", "OwnerUserId")
+    posts = xml_dump.classify_lines(posts_lines, POSTS, used).where(F.col("kind") == "row")
+    a = xml_dump.attribute
+    if job == "mapreduce":
+        question = (a("PostTypeId") == "1") & not_blank(a("AcceptedAnswerId"))
+        answer = (a("PostTypeId") == "2") & is_long_text(a("OwnerUserId"))
+        users = xml_dump.classify_lines(users_lines, USERS, ("Id",)).where(F.col("kind") == "row")
+        return _id_failures(posts, "posts", [("AcceptedAnswerId", question), ("Id", answer)]).unionByName(
+            _id_failures(users, "users", [("Id", not_blank(a("Id")))])
+        )
+    if job == "rdd":
+        question = not_blank(a("CreationDate")) & not_blank(a("AcceptedAnswerId"))
+        answer = (
+            not_blank(a("OwnerUserId")) & not_blank(a("CreationDate")) & not_blank(a("Id"))
+            & (a("PostTypeId") == "2")
+        )
+        return _id_failures(
+            posts, "posts", [("AcceptedAnswerId", question), ("Id", answer), ("OwnerUserId", answer)]
+        )
+    raise ValueError(f"unknown job {job!r}")

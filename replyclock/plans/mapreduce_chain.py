@@ -26,12 +26,12 @@ from replyclock.functions.ids import is_long_text, parse_integer
 from replyclock.functions.text import FIELD_SEP
 from replyclock.operators.aggregation import mean_per_key
 from replyclock.operators.ordering import part_of, range_split_points, rank_order_columns, with_position
-from replyclock.plans.dumps import dump_lines, rank_dumps
+from replyclock.plans.dumps import dump_lines, rank_dumps, strict_id_failures
 from replyclock.rules import MAPREDUCE
 from replyclock.schemas import POSTS, USERS
 from replyclock.session import new_run_folder
 from replyclock.sources import records
-from replyclock.sources.xml_dump import attribute, classify_lines, read_dump_lines
+from replyclock.sources.xml_dump import attribute, classify_lines, read_dump_lines, require_clean_ids
 
 PARTS = 5
 MIN_LATENCY_MS = MAPREDUCE.min_latency
@@ -208,14 +208,18 @@ def run_chain(spark: SparkSession, posts_lines: DataFrame, users_lines: DataFram
 
 
 def mapreduce_ranking(spark: SparkSession, posts_dump: str | list[str], users_dump: str | list[str],
-                      output: str, parts: int = PARTS) -> DataFrame:
+                      output: str, parts: int = PARTS, strict_ids: bool = False) -> DataFrame:
     """The MapReduce-rule ranking from dump folders to ``parts`` sorted text files.
 
     Lines are ``display_name␁user_id␁answer_speed``; reading the files in
     name order gives the ranking. Returns the ranking rows, in rank order.
+    Rows whose ids are not integer text drop out; with ``strict_ids`` the
+    job instead fails before writing, naming the first such line.
     """
     posts_lines = read_dump_lines(spark, posts_dump)
     users_lines = read_dump_lines(spark, users_dump)
+    if strict_ids:
+        require_clean_ids(strict_id_failures(posts_lines, users_lines, "mapreduce"))
     ranked = rank_dumps(posts_lines, users_lines, MAPREDUCE, ordered=False).checkpoint()
     splits = split_points(ranked.withColumnRenamed("answer_speed", "mean"), parts)
     lines = ranked.select(
@@ -227,10 +231,11 @@ def mapreduce_ranking(spark: SparkSession, posts_dump: str | list[str], users_du
     return ranked.orderBy(*rank_order_columns())
 
 
-def run_mapreduce_ranking(spark: SparkSession, posts_dump: str, users_dump: str, output: str) -> int:
+def run_mapreduce_ranking(spark: SparkSession, posts_dump: str, users_dump: str, output: str,
+                          strict_ids: bool = False) -> int:
     """Run :func:`mapreduce_ranking`; 0 on success, 1 on failure (reported on stderr)."""
     try:
-        mapreduce_ranking(spark, posts_dump, users_dump, output)
+        mapreduce_ranking(spark, posts_dump, users_dump, output, strict_ids=strict_ids)
     except Exception as exc:  # the exit code is the job's interface
         print(f"mapreduce ranking failed: {exc}", file=sys.stderr)
         return 1

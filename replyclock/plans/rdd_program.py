@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from replyclock.operators.ordering import rank_order_columns, with_position
-from replyclock.plans.dumps import dump_lines, rank_dumps
+from replyclock.plans.dumps import dump_lines, rank_dumps, strict_id_failures
 from replyclock.rules import RDD
 from replyclock.session import new_run_folder
 from replyclock.sources import records
-from replyclock.sources.xml_dump import read_dump_lines
+from replyclock.sources.xml_dump import read_dump_lines, require_clean_ids
 
 
 def tuple_lines(ranked: DataFrame) -> DataFrame:
@@ -28,13 +28,17 @@ def tuple_lines(ranked: DataFrame) -> DataFrame:
 
 
 def rdd_ranking(spark: SparkSession, users_dump: str | list[str], posts_dump: str | list[str],
-                output: str) -> DataFrame:
+                output: str, strict_ids: bool = False) -> DataFrame:
     """Rank from dump folders under the RDD rules and write one file of tuple lines.
 
-    Returns the ranking rows in rank order. Fails if ``output`` exists.
+    Returns the ranking rows in rank order. Fails if ``output`` exists. Rows
+    whose ids are not integer text drop out; with ``strict_ids`` the job
+    instead fails before writing, naming the first such line.
     """
     posts_lines = read_dump_lines(spark, posts_dump)
     users_lines = read_dump_lines(spark, users_dump)
+    if strict_ids:
+        require_clean_ids(strict_id_failures(posts_lines, users_lines, "rdd"))
     ranked = rank_dumps(posts_lines, users_lines, RDD, ordered=False).checkpoint()
     records.write_single_file(tuple_lines(ranked), output)
     return ranked.orderBy(*rank_order_columns())

@@ -87,3 +87,50 @@ def test_ingest_both_folders(spark, dump_folders, scratch):
     posts = spark.read.parquet(os.path.join(scratch, "tables", "posts.parquet"))
     assert posts.columns == POSTS.columns
     assert spark.read.parquet(os.path.join(scratch, "tables", "users.parquet")).columns == USERS.columns
+
+
+def _dump(folder, lines):
+    os.makedirs(folder)
+    with open(os.path.join(folder, "d.xml"), "w", encoding="utf-8") as fh:
+        fh.write("\n".join(lines) + "\n")
+    return folder
+
+
+# Made-up dump lines: one good pair plus the given damage.
+GOOD_POSTS = [
+    '<row Id="1" PostTypeId="1" AcceptedAnswerId="2" CreationDate="2020-01-01T00:00:00.000" />',
+    '<row Id="2" PostTypeId="2" CreationDate="2020-01-01T00:01:00.000" OwnerUserId="10" />',
+]
+GOOD_USERS = ['<row Id="10" DisplayName="Ada" />']
+
+
+@pytest.mark.parametrize(
+    "extra_posts,extra_users,mapreduce_stops,rdd_stops",
+    [
+        ([], [], False, False),
+        (['<row Id="3" PostTypeId="1" AcceptedAnswerId="x4" CreationDate="2020-01-01T00:00:00.000" />'],
+         [], True, True),
+        (['<row Id="5.0" PostTypeId="2" CreationDate="2020-01-01T00:00:00.000" OwnerUserId="10" />'],
+         [], True, True),
+        (['<row Id="6" PostTypeId="2" CreationDate="2020-01-01T00:00:00.000" OwnerUserId="n/a" />'],
+         [], False, True),
+        ([], ['<row Id=" 11" DisplayName="Bo" />'], True, False),
+    ],
+)
+def test_strict_ids_follow_each_job(spark, scratch, extra_posts, extra_users, mapreduce_stops, rdd_stops):
+    from replyclock.sources.xml_dump import BadIdError
+
+    posts = _dump(os.path.join(scratch, "p"), GOOD_POSTS + extra_posts)
+    users = _dump(os.path.join(scratch, "u"), GOOD_USERS + extra_users)
+    for name, run, stops in (
+        ("mr", lambda out, strict: mapreduce_chain.mapreduce_ranking(spark, posts, users, out, strict_ids=strict),
+         mapreduce_stops),
+        ("rdd", lambda out, strict: rdd_program.rdd_ranking(spark, users, posts, out, strict_ids=strict),
+         rdd_stops),
+    ):
+        assert [tuple(r) for r in run(os.path.join(scratch, name + "-lenient"), False).collect()] == [(10, "Ada", 60.0)]
+        if stops:
+            with pytest.raises(BadIdError):
+                run(os.path.join(scratch, name + "-strict"), True)
+        else:
+            assert run(os.path.join(scratch, name + "-strict"), True).count() == 1
