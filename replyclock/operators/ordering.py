@@ -35,12 +35,15 @@ def with_position(df: DataFrame, order: list[Column], num_partitions: int | None
     numbering see the same rows and partitions. The per-partition counts are
     a tiny frame (one row per partition), so turning them into offsets with
     an unpartitioned window and broadcasting them is bounded by the
-    partition count, not the data.
+    partition count, not the data. Without ``num_partitions`` adaptive
+    execution sizes the range exchange; it merges only adjacent ranges, so
+    partition order stays rank order.
     """
-    spark = df.sparkSession
     if num_partitions is None:
-        num_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(num_partitions, *order).sortWithinPartitions(*order)
+        ranged = df.repartitionByRange(*order)
+    else:
+        ranged = df.repartitionByRange(num_partitions, *order)
+    ranged = ranged.sortWithinPartitions(*order)
     tagged = ranged.select(
         "*",
         F.spark_partition_id().alias("_part"),

@@ -81,7 +81,7 @@ def _keyed(spark, n: int, seed: int = 3):
     return rows, spark.createDataFrame(rows, "answer_speed double, user_id bigint, display_name string")
 
 
-@pytest.mark.parametrize("n,parts", [(0, 3), (1, 4), (7, 8), (400, 5)])
+@pytest.mark.parametrize("n,parts", [(0, 3), (1, 4), (7, 8), (400, 5), (3000, None)])
 def test_with_position_matches_brute_force(spark, n, parts):
     rows, df = _keyed(spark, n)
     got = [tuple(r) for r in with_position(df, rank_order_columns(), parts).orderBy("position").collect()]
