@@ -39,15 +39,16 @@ from replyclock.functions.dates import is_blank
 from replyclock.functions.ids import is_long_text, parse_integer
 from replyclock.schemas import POSTS, USERS, DumpLayout
 
+# A file may begin with a byte-order mark; it counts as leading white space.
 # After leading white space the line starts a row element.
-ROW_START = r"^\s*<row"
+ROW_START = r"^\uFEFF?\s*<row"
 # A row element's name is followed by white space before its attributes.
-ROW_OPEN = r"^\s*<row\s"
+ROW_OPEN = r"^\uFEFF?\s*<row\s"
 # What may follow the closing quote of the last attribute: the end of the
 # empty element and white space.
 ROW_CLOSE = r"^\s*/>\s*\z"
-BLANK_LINE = r"^\s*\z"
-DECLARATION = r"^\s*<\?xml\s[^>]*\?>\s*\z"
+BLANK_LINE = r"^\uFEFF?\s*\z"
+DECLARATION = r"^\uFEFF?\s*<\?xml\s[^>]*\?>\s*\z"
 
 KINDS = ("row", "framing", "broken", "other")
 
@@ -61,7 +62,7 @@ def read_dump_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
 
 
 def _root_tag(layout: DumpLayout) -> str:
-    return rf"^\s*</?{layout.root}\s*>\s*\z"
+    return rf"^\uFEFF?\s*</?{layout.root}\s*>\s*\z"
 
 
 def _parse_schema(attributes) -> str:

@@ -184,3 +184,11 @@ def test_kinds_do_not_depend_on_decoded_attributes(spark, data_root):
         for attributes in ((), layout.id_attributes):
             narrow = xml_dump.classify_lines(lines, layout, attributes).select("value", "kind")
             assert full.exceptAll(narrow).count() == 0 and narrow.exceptAll(full).count() == 0
+
+
+def test_byte_order_mark_at_file_start(spark):
+    # Made-up first lines of dump files that begin with a byte-order mark.
+    lines = ['\ufeff<?xml version="1.0" encoding="utf-8"?>', "\ufeff<users>", '\ufeff  <row Id="1" />']
+    df = spark.createDataFrame([(line,) for line in lines], "value string")
+    assert [r["kind"] for r in xml_dump.classify_lines(df, USERS).collect()] == ["framing", "framing", "row"]
+    assert [r["user_id"] for r in xml_dump.ingest_users(df).collect()] == [1]
