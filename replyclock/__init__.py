@@ -9,3 +9,22 @@ whole job and it runs on any cluster size.
 """
 
 __version__ = "0.1.0"
+
+from replyclock.plans.dumps import rank_dumps
+from replyclock.plans.ranking import rank_answerers
+from replyclock.rules import HIVE, MAPREDUCE, PRESETS, RDD, RankingRules
+from replyclock.sources.xml_dump import ingest_dump, ingest_posts, ingest_users, read_dump_lines
+
+__all__ = [
+    "HIVE",
+    "MAPREDUCE",
+    "PRESETS",
+    "RDD",
+    "RankingRules",
+    "ingest_dump",
+    "ingest_posts",
+    "ingest_users",
+    "rank_answerers",
+    "rank_dumps",
+    "read_dump_lines",
+]
