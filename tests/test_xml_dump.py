@@ -192,3 +192,29 @@ def test_byte_order_mark_at_file_start(spark):
     df = spark.createDataFrame([(line,) for line in lines], "value string")
     assert [r["kind"] for r in xml_dump.classify_lines(df, USERS).collect()] == ["framing", "framing", "row"]
     assert [r["user_id"] for r in xml_dump.ingest_users(df).collect()] == [1]
+
+
+@pytest.mark.parametrize("suffix,opener", [(".xml.gz", "gzip"), (".xml.bz2", "bz2")])
+def test_compressed_dump_files(spark, scratch, suffix, opener):
+    import bz2
+    import gzip
+
+    folder = os.path.join(scratch, "compressed")
+    os.makedirs(folder)
+    module = gzip if opener == "gzip" else bz2
+    with module.open(os.path.join(folder, "Users" + suffix), "wt", encoding="utf-8") as fh:
+        fh.write("\n".join(USERS_LINES) + "\n")
+    result = xml_dump.ingest_dump(spark, folder, USERS, os.path.join(scratch, "t"), os.path.join(scratch, "q"))
+    assert (result.total_lines, result.row_lines, result.broken_lines) == (23, 9, 7)
+
+
+def test_tables_by_name_from_the_catalog(spark):
+    from replyclock.sources.tables import read_table
+
+    spark.createDataFrame([(1, "a")], "user_id bigint, display_name string").createOrReplaceTempView(
+        "replyclock_test_users"
+    )
+    try:
+        assert read_table(spark, "replyclock_test_users").count() == 1
+    finally:
+        spark.catalog.dropTempView("replyclock_test_users")
