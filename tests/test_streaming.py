@@ -34,3 +34,17 @@ def test_stream_ingests_new_files_once(spark, scratch):
     want = xml_dump.ingest_users(batch)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     assert streamed_quarantine(spark, out, USERS).count() == 7
+
+
+def test_stream_keeps_running_with_a_processing_time_trigger(spark, scratch):
+    dump = os.path.join(scratch, "dump")
+    os.makedirs(dump)
+    out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
+    _write(dump, "users-1.xml", USERS_LINES)
+    query = stream_dump(spark, dump, USERS, out, ckpt, processing_time="1 second")
+    try:
+        query.processAllAvailable()
+        assert query.isActive
+        assert streamed_rows(spark, out, USERS).count() == 9
+    finally:
+        query.stop()
