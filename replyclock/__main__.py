@@ -4,6 +4,7 @@
     python -m replyclock rdd-ranking USERS_DUMP POSTS_DUMP OUTPUT [--strict-ids]
     python -m replyclock ingest POSTS_DUMP USERS_DUMP TABLES_FOLDER [--strict-ids]
     python -m replyclock rank DATA_DIR OUTPUT [--rules hive|mapreduce|rdd]
+    python -m replyclock ingest-stream posts|users DUMP_FOLDER OUTPUT CHECKPOINT [--every "5 minutes"]
 
 Dumps are files or folders of line-per-row XML. Outputs must not exist yet.
 The exit code is 0 on success and 1 on failure.
@@ -36,6 +37,13 @@ def _parser() -> argparse.ArgumentParser:
     ingest.add_argument("users_dump")
     ingest.add_argument("folder")
     ingest.add_argument("--strict-ids", action="store_true", help="fail on any id that is not an integer")
+    stream = sub.add_parser("ingest-stream", help="ingest new files of a dump folder as they land")
+    stream.add_argument("dump", choices=("posts", "users"))
+    stream.add_argument("dump_folder")
+    stream.add_argument("output")
+    stream.add_argument("checkpoint")
+    stream.add_argument("--every", default=None,
+                        help="keep running with this trigger interval; by default process what is new and stop")
     rank = sub.add_parser("rank", help="rank from a folder of posts and users Parquet tables")
     rank.add_argument("data_dir")
     rank.add_argument("output")
@@ -66,6 +74,14 @@ def run(argv: list[str], spark: SparkSession | None = None) -> int:
                 print(f"{result.dump}: {result.total_lines} lines, {result.row_lines} rows, "
                       f"{result.skipped_lines} skipped ({result.framing_lines} framing, "
                       f"{result.broken_lines} broken, {result.other_lines} other)")
+        elif args.command == "ingest-stream":
+            from replyclock.schemas import POSTS, USERS
+            from replyclock.streaming import stream_dump
+
+            layout = POSTS if args.dump == "posts" else USERS
+            query = stream_dump(spark, args.dump_folder, layout, args.output, args.checkpoint,
+                                processing_time=args.every)
+            query.awaitTermination()
         elif args.command == "rank":
             from replyclock.plans.dumps import store_ranking
             from replyclock.plans.ranking import rank_answerers

@@ -32,3 +32,13 @@ def test_ingest_and_rank_commands(spark, dump_folders, scratch):
     assert run(["rank", tables, out, "--rules", "mapreduce"], spark) == 0
     assert spark.read.parquet(out).count() == 9
     assert run(["rank", os.path.join(scratch, "missing"), os.path.join(scratch, "r2")], spark) == 1
+
+
+def test_ingest_stream_command(spark, dump_folders, scratch):
+    from replyclock.schemas import USERS
+    from replyclock.streaming import streamed_rows
+
+    _, users_dump = dump_folders
+    out, ckpt = os.path.join(scratch, "stream-out"), os.path.join(scratch, "stream-ckpt")
+    assert run(["ingest-stream", "users", users_dump, out, ckpt], spark) == 0
+    assert streamed_rows(spark, out, USERS).count() == 12
