@@ -229,18 +229,65 @@ def user_latency_sums(posts: DataFrame, rules: RankingRules = RDD) -> DataFrame:
     )
 
 
-def answer_time(posts: DataFrame, users: DataFrame, rules: RankingRules = HIVE) -> DataFrame:
+def hot_authors(posts: DataFrame, share: float = 0.001) -> list[int]:
+    """Authors owning at least ``share`` of all owned answers.
+
+    At most ``1 / share`` authors can pass, so the list is bounded by the
+    parameter, not the data, and may be brought to the driver. The total and
+    the per-author counts are aggregations over two pruned columns, combined
+    map-side.
+    """
+    answers = posts.where((F.col("post_type_id") == ANSWER) & F.col("owner_user_id").isNotNull())
+    total = answers.count()
+    if total == 0:
+        return []
+    per_owner = answers.groupBy("owner_user_id").agg(F.count(F.lit(1)).alias("n"))
+    rows = per_owner.where(F.col("n") >= F.lit(total * share)).select("owner_user_id").collect()
+    return sorted(r[0] for r in rows)
+
+
+def answer_time(posts: DataFrame, users: DataFrame, rules: RankingRules = HIVE,
+                salt_buckets: int = 32, hot_share: float = 0.001) -> DataFrame:
     """Every kept pair with each users row of its author: ``(user_id, display_name, speed)``.
 
-    This is the relation the Hive statement averages, before averaging; it
-    has one row per pair and users row, so a hot author's rows are split by
-    adaptive skew-join handling rather than sent to one task.
+    This is the relation the Hive statement averages, before averaging. It
+    has one row per pair and users row, so it cannot be combined first; a
+    hot author's pairs are instead spread over ``salt_buckets`` join keys
+    (by a hash of the pair) and that author's users rows are repeated once
+    per bucket, so no task receives the hot group whatever the session's
+    skew settings. Authors below ``hot_share`` of all answers are joined
+    as they are.
     """
-    pairs = kept_pairs(posts, rules)
+    questions = select_questions(posts, rules)
+    answers = select_answers(posts, rules)
+    pairs = with_latency(join_accepted_answers(questions, answers))
+    pairs = keep_min_latency(pairs, rules).select("owner_user_id", "answer_id", "question_time", "latency")
     people = select_users(users, rules)
-    return join_users(pairs, people).select(
-        "user_id", "display_name", F.col("latency").alias("speed")
+    hot = hot_authors(posts, hot_share) if salt_buckets > 1 else []
+    if not hot:
+        return join_users(pairs, people).select(
+            "user_id", "display_name", F.col("latency").alias("speed")
+        )
+    is_hot_pair = F.col("owner_user_id").isin(hot)
+    salted_pairs = pairs.withColumn(
+        "salt",
+        F.when(
+            is_hot_pair,
+            F.pmod(F.xxhash64("answer_id", "question_time", "latency"), F.lit(salt_buckets)),
+        ).otherwise(F.lit(0)).cast("long"),
+    )
+    buckets = F.array(*[F.lit(i).cast("long") for i in range(salt_buckets)])
+    salted_people = people.withColumn(
+        "salt",
+        F.explode(F.when(F.col("user_id").isin(hot), buckets).otherwise(F.array(F.lit(0).cast("long")))),
+    )
+    joined = salted_pairs.join(
+        salted_people,
+        (salted_pairs["owner_user_id"] == salted_people["user_id"])
+        & (salted_pairs["salt"] == salted_people["salt"]),
+        "inner",
     )
+    return joined.select("user_id", "display_name", F.col("latency").alias("speed"))
 
 
 def accepted_answer_pairs(posts: DataFrame) -> DataFrame:

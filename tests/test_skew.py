@@ -68,14 +68,33 @@ def _final_plan(df) -> str:
     return buffer.getvalue()
 
 
-def test_hot_author_join_is_split(spark):
+def test_hot_author_join_is_split_by_adaptive_execution(spark):
     posts, users = _hot_author_posts(spark)
     with settings(spark, SMALL_DATA_SETTINGS):
-        df = answer_time(posts, users)
+        df = answer_time(posts, users, salt_buckets=1)
         assert df.count() == 19998
         assert "SortMergeJoin(skew=true)" in _final_plan(df)
 
 
+def test_hot_author_is_salted_without_adaptive_execution(spark):
+    from replyclock.plans.ranking import hot_authors
+
+    posts, users = _hot_author_posts(spark)
+    no_aqe = {**SMALL_DATA_SETTINGS, "spark.sql.adaptive.enabled": "false"}
+    with settings(spark, no_aqe):
+        hot = hot_authors(posts)
+        assert 7 in hot and len(hot) <= 1000
+        salted = answer_time(posts, users, salt_buckets=8)
+        plain = answer_time(posts, users, salt_buckets=1)
+        assert salted.exceptAll(plain).count() == 0 and plain.exceptAll(salted).count() == 0
+        # The hot author's rows are spread over the salt buckets.
+        per_task = (
+            salted.where(F.col("user_id") == 7)
+            .groupBy(F.spark_partition_id().alias("task")).count().collect()
+        )
+        assert len(per_task) > 1
+
+
 def test_hot_author_is_combined_before_the_shuffle(spark):
     posts, users = _hot_author_posts(spark)
     with settings(spark, SMALL_DATA_SETTINGS):
