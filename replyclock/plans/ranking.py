@@ -229,17 +229,18 @@ def user_latency_sums(posts: DataFrame, rules: RankingRules = RDD) -> DataFrame:
     )
 
 
-def hot_authors(posts: DataFrame, share: float = 0.001) -> list[int]:
+def hot_authors(posts: DataFrame, share: float = 0.001, min_answers: int = 10_000_000) -> list[int]:
     """Authors owning at least ``share`` of all owned answers.
 
     At most ``1 / share`` authors can pass, so the list is bounded by the
     parameter, not the data, and may be brought to the driver. The total and
     the per-author counts are aggregations over two pruned columns, combined
-    map-side.
+    map-side. With fewer than ``min_answers`` answers in all, no author can
+    overload a task and the list is empty.
     """
     answers = posts.where((F.col("post_type_id") == ANSWER) & F.col("owner_user_id").isNotNull())
     total = answers.count()
-    if total == 0:
+    if total == 0 or total < min_answers:
         return []
     per_owner = answers.groupBy("owner_user_id").agg(F.count(F.lit(1)).alias("n"))
     rows = per_owner.where(F.col("n") >= F.lit(total * share)).select("owner_user_id").collect()
@@ -247,7 +248,8 @@ def hot_authors(posts: DataFrame, share: float = 0.001) -> list[int]:
 
 
 def answer_time(posts: DataFrame, users: DataFrame, rules: RankingRules = HIVE,
-                salt_buckets: int = 32, hot_share: float = 0.001) -> DataFrame:
+                salt_buckets: int = 32, hot_share: float = 0.001,
+                min_answers_to_salt: int = 10_000_000) -> DataFrame:
     """Every kept pair with each users row of its author: ``(user_id, display_name, speed)``.
 
     This is the relation the Hive statement averages, before averaging. It
@@ -255,15 +257,16 @@ def answer_time(posts: DataFrame, users: DataFrame, rules: RankingRules = HIVE,
     hot author's pairs are instead spread over ``salt_buckets`` join keys
     (by a hash of the pair) and that author's users rows are repeated once
     per bucket, so no task receives the hot group whatever the session's
-    skew settings. Authors below ``hot_share`` of all answers are joined
-    as they are.
+    skew settings. Authors below ``hot_share`` of all answers, and all
+    authors when there are fewer than ``min_answers_to_salt`` answers, are
+    joined as they are.
     """
     questions = select_questions(posts, rules)
     answers = select_answers(posts, rules)
     pairs = with_latency(join_accepted_answers(questions, answers))
     pairs = keep_min_latency(pairs, rules).select("owner_user_id", "answer_id", "question_time", "latency")
     people = select_users(users, rules)
-    hot = hot_authors(posts, hot_share) if salt_buckets > 1 else []
+    hot = hot_authors(posts, hot_share, min_answers_to_salt) if salt_buckets > 1 else []
     if not hot:
         return join_users(pairs, people).select(
             "user_id", "display_name", F.col("latency").alias("speed")

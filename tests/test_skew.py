@@ -82,9 +82,10 @@ def test_hot_author_is_salted_without_adaptive_execution(spark):
     posts, users = _hot_author_posts(spark)
     no_aqe = {**SMALL_DATA_SETTINGS, "spark.sql.adaptive.enabled": "false"}
     with settings(spark, no_aqe):
-        hot = hot_authors(posts)
+        assert hot_authors(posts) == []  # too few answers to need salting
+        hot = hot_authors(posts, min_answers=0)
         assert 7 in hot and len(hot) <= 1000
-        salted = answer_time(posts, users, salt_buckets=8)
+        salted = answer_time(posts, users, salt_buckets=8, min_answers_to_salt=0)
         plain = answer_time(posts, users, salt_buckets=1)
         assert salted.exceptAll(plain).count() == 0 and plain.exceptAll(salted).count() == 0
         # The hot author's rows are spread over the salt buckets.
@@ -104,3 +105,12 @@ def test_hot_author_is_combined_before_the_shuffle(spark):
         # one row per author and needs no skew handling.
         assert "partial_sum" in plan and "SortMergeJoin(skew=true)" not in plan
         assert df.where(F.col("user_id") == 7).count() == 1
+
+
+def test_salted_answer_time_equals_plain_on_dirty_data(spark, data_root):
+    posts = spark.read.parquet(f"{data_root}/odd/posts.parquet")
+    users = spark.read.parquet(f"{data_root}/odd/users.parquet")
+    salted = answer_time(posts, users, salt_buckets=8, min_answers_to_salt=0)
+    plain = answer_time(posts, users, salt_buckets=1)
+    assert salted.count() == plain.count()
+    assert salted.exceptAll(plain).count() == 0 and plain.exceptAll(salted).count() == 0
