@@ -9,9 +9,9 @@ the index. Consecutive strings with the same gram form a run, one index entry.
 An index level keeps, for each gram, how many runs have it and whether all are
 the same text. Batches of documents get levels of their own, and levels of the
 same rank merge, so that a corpus of n batches has at most log2(n) + 1 levels.
-If all runs of a gram are the same text, every string in them is repeated. Only
-where runs differ, as at the edges of a repeated passage, are strings compared one
-by one, by their 64-bit hashes.
+If all runs of a gram are the same text, every string in them is repeated. Where
+runs differ, as at the edges of a repeated passage, the same comparison goes on
+with longer grams, which have shorter runs, and ends with single strings.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -28,9 +29,9 @@ from pyspark.sql import functions as F
 from replyclock.llm.graph import lookup_join
 from replyclock.llm.texts import read_table, utf8
 
-MIN_MATCH, GRAM = 200, 32
-#: Grams inside one string of MIN_MATCH bytes.
-_WIDTH = MIN_MATCH - GRAM + 1
+MIN_MATCH = 200
+#: Bytes of the grams that are compared first, then where runs differ; the last are whole strings.
+GRAMS = (32, 180, MIN_MATCH)
 _BASE = 0x9E3779B97F4A7C15 | 5
 _MASK = (1 << 64) - 1
 
@@ -87,27 +88,28 @@ class Runs:
     `inner` marks runs in which a string may repeat within the run itself.
     """
 
-    def __init__(self, text: bytes) -> None:
-        self.hashed = HashedText(text)
-        n = len(text)
+    def __init__(self, text: bytes, size: int = GRAMS[0], hashed: HashedText | None = None) -> None:
+        self.hashed = hashed or HashedText(text)
+        n, width = len(text), MIN_MATCH - size + 1
         if n < MIN_MATCH:
             self.start = self.last = np.empty(0, np.int64)
             self.gram = self.content = np.empty(0, np.uint64)
             self.inner = np.empty(0, bool)
             return
-        grams = self.hashed.hashes(slice(0, n - GRAM + 1), slice(GRAM, None))
-        least = sliding_minimum(grams, _WIDTH)
-        new = np.flatnonzero(least[1:] != least[:-1]) + 1
+        grams = self.hashed.hashes(slice(0, n - size + 1), slice(size, None))
+        least = sliding_minimum(grams, width)
+        # Whole strings stand alone, even if the next one is equal.
+        new = np.flatnonzero((least[1:] != least[:-1]) | (width == 1)) + 1
         self.start = np.concatenate([[0], new])
         self.last = np.concatenate([new, [len(least)]]) - 1
         self.gram = least[self.start]
         self.content = self.hashed.hashes(self.start, self.last + MIN_MATCH)
         # A repeat within a run makes its gram stand both early and late in it, at different places.
         early = np.append(np.flatnonzero(grams[: len(least)] == least), n)
-        late = np.concatenate([[-n], np.flatnonzero(grams[_WIDTH - 1 :] == least)])
+        late = np.concatenate([[-n], np.flatnonzero(grams[width - 1 :] == least)])
         first = early[np.searchsorted(early, self.start)]
         final = late[np.searchsorted(late, self.last, "right") - 1]
-        self.inner = (first <= self.last) & (final >= self.start) & (first != final + _WIDTH - 1)
+        self.inner = (first <= self.last) & (final >= self.start) & (first != final + width - 1)
 
     def strings(self, chosen: np.ndarray) -> np.ndarray:
         """Starts of all strings in the chosen runs."""
@@ -116,23 +118,45 @@ class Runs:
         return np.repeat(self.start[chosen] - skipped, sizes) + np.arange(sizes.sum())
 
 
+    def holding(self, strings: np.ndarray) -> np.ndarray:
+        """Numbers of the runs that hold any of the strings, given by their starts."""
+        return np.unique(np.searchsorted(self.start, strings, "right") - 1)
+
+
 def _signed(values: np.ndarray) -> pa.Array:
     return pa.array(values.view(np.int64))
 
 
-def index_entries(documents: DataFrame) -> DataFrame:
-    """(doc_id, gram, content, inner) for every run of every text."""
+def index_entries(documents: DataFrame, step: int = 0) -> DataFrame:
+    """(doc_id, gram, content, inner) for runs of every text.
+
+    From the second step on, `_known` lists grams of the step before whose runs
+    differ, and only runs that share a string with those are given.
+    """
 
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [Runs(x) for x in utf8(batch["text"])]
-            if found:
-                ids = batch["doc_id"].take(pa.array(np.repeat(np.arange(len(found)), [len(r.gram) for r in found])))
+            parts: list[tuple[Runs, slice | np.ndarray]] = []
+            rows: list[int] = []
+            open_grams = batch["_known"].field(1) if step else repeat(None)
+            for row, (text, still_open) in enumerate(zip(utf8(batch["text"]), open_grams)):
+                if not step:
+                    runs, chosen = Runs(text), slice(None)
+                elif still_open.is_valid and len(still_open):
+                    before = Runs(text, GRAMS[step - 1])
+                    runs = Runs(text, GRAMS[step], before.hashed)
+                    chosen = runs.holding(before.strings(np.isin(before.gram, _unsigned(still_open))))
+                else:
+                    continue
+                parts.append((runs, chosen))
+                rows += [row] * len(runs.gram[chosen])
+            if rows:
                 yield pa.RecordBatch.from_arrays(
-                    [ids, *(_signed(np.concatenate([getattr(r, k) for r in found])) for k in ("gram", "content")),
-                     pa.array(np.concatenate([r.inner for r in found]))], ["doc_id", "gram", "content", "inner"])
+                    [batch["doc_id"].take(pa.array(rows)),
+                     *(_signed(np.concatenate([getattr(r, k)[c] for r, c in parts])) for k in ("gram", "content")),
+                     pa.array(np.concatenate([r.inner[c] for r, c in parts]))], ["doc_id", "gram", "content", "inner"])
 
-    return documents.select("doc_id", "text").mapInArrow(entries, "doc_id long, gram long, content long, inner boolean")
+    return documents.mapInArrow(entries, "doc_id long, gram long, content long, inner boolean")
 
 
 class IndexFamily:
@@ -176,43 +200,24 @@ def repeated_spans(documents: DataFrame, batches: int = 1) -> DataFrame:
     doc_id are separate texts. `batches` tells in how many parts to index. An
     input column named `spans` is replaced.
     """
-    texts = documents.select("doc_id", "text")
-    entries, family = index_entries(texts), IndexFamily()
+    documents = documents.drop("spans")
+    entries, family = index_entries(documents.select("doc_id", "text")), IndexFamily()
     for i in range(batches):
         family.add(entries if batches == 1 else entries.filter(F.pmod(F.xxhash64("doc_id"), F.lit(batches)) == i))
-    # What is known of a gram or string holds for all texts; doc_id only says where it is needed.
-    grams = lookup_join(entries.select("doc_id", "gram").distinct(), family.repeated(), "gram").groupBy("doc_id").agg(
-        F.collect_list(F.when(~F.col("mixed"), F.col("gram"))).alias("same"),
-        F.collect_list(F.when(F.col("mixed"), F.col("gram"))).alias("mixed"),
-    ).checkpoint()
-
-    def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for doc, text, mixed in zip(batch["doc_id"], utf8(batch["text"]), batch["mixed"], strict=True):
-                if mixed.is_valid and len(mixed):
-                    runs = Runs(text)
-                    at = runs.strings(np.isin(runs.gram, _unsigned(mixed)))
-                    found, times = np.unique(runs.hashed.hashes(at, at + MIN_MATCH), return_counts=True)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.repeat(doc, len(found)), _signed(found), pa.array(times)], ["doc_id", "string", "times"])
-
-    placed = texts.join(grams.withColumnRenamed("doc_id", "at"), F.col("doc_id") == F.col("at"), "left").drop("at")
-    compared = placed.filter("size(mixed) > 0").mapInArrow(strings, "doc_id long, string long, times long").checkpoint()
-    several = compared.groupBy("string").agg(F.sum("times").alias("n")).filter("n > 1").drop("n")
-    hits = lookup_join(compared.select("doc_id", "string"), several, "string")
-    hits = hits.groupBy("doc_id").agg(F.collect_set("string").alias("strings"))
-    known = grams.join(hits, "doc_id", "left").select(
-        F.col("doc_id").alias("_id"), F.struct("same", "mixed", "strings").alias("_known"))
+    known = _by_document(entries, family).checkpoint()
+    # The same join of whole documents comes again in each step; Spark shuffles the texts once and reads them again.
+    for step in range(1, len(GRAMS)):
+        entries, family = index_entries(_with_known(documents, known), step), IndexFamily()
+        family.add(entries)
+        known = _by_document(entries, family, known)
 
     @F.arrow_udf("array<struct<start: long, end: long>>")
     def spans(texts: pa.Array, known: pa.Array) -> pa.Array:
         kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
-        parts = [known.field(i) for i in range(3)]
-        found = [find_spans(t, *(_unsigned(x) for x in own)) for t, *own in zip(utf8(texts), *parts, strict=True)]
+        found = [find_spans(t, own.as_py()) for t, own in zip(utf8(texts), known.field(0), strict=True)]
         return pa.array([[{"start": a, "end": b} for a, b in x] for x in found], kind)
 
-    joined = documents.drop("spans").join(known, F.col("doc_id") == F.col("_id"), "left")
-    return joined.withColumn("spans", spans("text", "_known")).drop("_id", "_known")
+    return _with_known(documents, known).withColumn("spans", spans("text", "_known")).drop("_known")
 
 
 def without_repeats(documents: DataFrame) -> DataFrame:
@@ -233,19 +238,39 @@ def without_repeats(documents: DataFrame) -> DataFrame:
     return cut.select(documents.columns)
 
 
-def _unsigned(values: pa.ListScalar) -> np.ndarray:
-    return values.values.to_numpy(zero_copy_only=False).view(np.uint64) if values.is_valid else np.empty(0, np.uint64)
+def _by_document(entries: DataFrame, family: IndexFamily, before: DataFrame | None = None) -> DataFrame:
+    """(doc_id, same, open): the document's repeated grams, by step, and those whose runs differ.
+
+    What is known of a gram holds for all texts; doc_id only says where it is needed.
+    """
+    found = lookup_join(entries.select("doc_id", "gram").distinct(), family.repeated(), "gram").groupBy("doc_id").agg(
+        F.collect_list(F.when(~F.col("mixed"), F.col("gram"))).alias("new"),
+        F.collect_list(F.when(F.col("mixed"), F.col("gram"))).alias("open"))
+    if before is None:
+        return found.select("doc_id", F.array("new").alias("same"), "open")
+    none = F.array().cast("array<long>")
+    return before.drop("open").join(found, "doc_id", "left").select(
+        "doc_id", F.concat("same", F.array(F.coalesce("new", none))).alias("same"), F.coalesce("open", none).alias("open"))
 
 
-def find_spans(text: bytes, same: np.ndarray, mixed: np.ndarray, strings: np.ndarray) -> list[tuple[int, int]]:
-    """Repeated byte ranges of a text, given the repeated grams and strings that concern it."""
-    if not len(same) and not len(strings):
-        return []
-    runs = Runs(text)
-    at = runs.strings(np.isin(runs.gram, same))
-    if len(strings):
-        single = runs.strings(np.isin(runs.gram, mixed))
-        at = np.sort(np.concatenate([at, single[np.isin(runs.hashed.hashes(single, single + MIN_MATCH), strings)]]))
+def _with_known(documents: DataFrame, known: DataFrame) -> DataFrame:
+    known = known.select(F.col("doc_id").alias("_id"), F.struct("same", "open").alias("_known"))
+    return documents.join(known, F.col("doc_id") == F.col("_id"), "left").drop("_id")
+
+
+def _unsigned(values: pa.ListScalar) -> np.ndarray:
+    return values.values.to_numpy(zero_copy_only=False).view(np.uint64)
+
+
+def find_spans(text: bytes, repeated: list[list[int]] | None) -> list[tuple[int, int]]:
+    """Repeated byte ranges of a text, given the repeated grams that concern it for each length in GRAMS."""
+    at, hashed = [np.empty(0, np.int64)], None
+    for size, grams in zip(GRAMS, repeated or [], strict=False):
+        if grams:
+            runs = Runs(text, size, hashed)
+            hashed = runs.hashed
+            at.append(runs.strings(np.isin(runs.gram, np.array(grams, np.int64).view(np.uint64))))
+    at = np.unique(np.concatenate(at))
     if not len(at):
         return []
     gaps = np.flatnonzero(np.diff(at) > MIN_MATCH)
