@@ -136,7 +136,7 @@ def index_entries(documents: DataFrame, step: int = 0) -> DataFrame:
 
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            parts: list[tuple[Runs, slice | np.ndarray]] = []
+            parts: list[tuple[np.ndarray, ...]] = []
             rows: list[int] = []
             open_grams = batch["_known"].field(1) if step else repeat(None)
             for row, (text, still_open) in enumerate(zip(utf8(batch["text"]), open_grams)):
@@ -148,13 +148,13 @@ def index_entries(documents: DataFrame, step: int = 0) -> DataFrame:
                     chosen = runs.holding(before.strings(np.isin(before.gram, _unsigned(still_open))))
                 else:
                     continue
-                parts.append((runs, chosen))
-                rows += [row] * len(runs.gram[chosen])
+                parts.append((runs.gram[chosen], runs.content[chosen], runs.inner[chosen]))
+                rows += [row] * len(parts[-1][0])
             if rows:
+                gram, content, inner = (np.concatenate(x) for x in zip(*parts, strict=True))
                 yield pa.RecordBatch.from_arrays(
-                    [batch["doc_id"].take(pa.array(rows)),
-                     *(_signed(np.concatenate([getattr(r, k)[c] for r, c in parts])) for k in ("gram", "content")),
-                     pa.array(np.concatenate([r.inner[c] for r, c in parts]))], ["doc_id", "gram", "content", "inner"])
+                    [batch["doc_id"].take(pa.array(rows)), _signed(gram), _signed(content), pa.array(inner)],
+                    ["doc_id", "gram", "content", "inner"])
 
     return documents.mapInArrow(entries, "doc_id long, gram long, content long, inner boolean")
 
@@ -243,9 +243,9 @@ def _by_document(entries: DataFrame, family: IndexFamily, before: DataFrame | No
 
     What is known of a gram holds for all texts; doc_id only says where it is needed.
     """
-    found = lookup_join(entries.select("doc_id", "gram").distinct(), family.repeated(), "gram").groupBy("doc_id").agg(
-        F.collect_list(F.when(~F.col("mixed"), F.col("gram"))).alias("new"),
-        F.collect_list(F.when(F.col("mixed"), F.col("gram"))).alias("open"))
+    found = lookup_join(entries.select("doc_id", "gram"), family.repeated(), "gram").groupBy("doc_id").agg(
+        F.collect_set(F.when(~F.col("mixed"), F.col("gram"))).alias("new"),
+        F.collect_set(F.when(F.col("mixed"), F.col("gram"))).alias("open"))
     if before is None:
         return found.select("doc_id", F.array("new").alias("same"), "open")
     none = F.array().cast("array<long>")
