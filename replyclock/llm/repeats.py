@@ -128,7 +128,7 @@ def _signed(values: np.ndarray) -> pa.Array:
 
 
 def index_entries(documents: DataFrame, step: int = 0) -> DataFrame:
-    """(doc_id, gram, content, inner) for runs of every text.
+    """(doc_id, gram, content, inner, times) for the different runs of every text.
 
     From the second step on, `_known` lists grams of the step before whose runs
     differ, and only runs that share a string with those are given.
@@ -148,15 +148,17 @@ def index_entries(documents: DataFrame, step: int = 0) -> DataFrame:
                     chosen = runs.holding(before.strings(np.isin(before.gram, _unsigned(still_open))))
                 else:
                     continue
-                parts.append((runs.gram[chosen], runs.content[chosen], runs.inner[chosen]))
+                # Runs of the same text are alike in all else; a text that repeats itself has many.
+                content, first, times = np.unique(runs.content[chosen], return_index=True, return_counts=True)
+                parts.append((runs.gram[chosen][first], content, runs.inner[chosen][first], times))
                 rows += [row] * len(parts[-1][0])
             if rows:
-                gram, content, inner = (np.concatenate(x) for x in zip(*parts, strict=True))
+                gram, content, inner, times = (np.concatenate(x) for x in zip(*parts, strict=True))
                 yield pa.RecordBatch.from_arrays(
-                    [batch["doc_id"].take(pa.array(rows)), _signed(gram), _signed(content), pa.array(inner)],
-                    ["doc_id", "gram", "content", "inner"])
+                    [batch["doc_id"].take(pa.array(rows)), _signed(gram), _signed(content), pa.array(inner), pa.array(times)],
+                    ["doc_id", "gram", "content", "inner", "times"])
 
-    return documents.mapInArrow(entries, "doc_id long, gram long, content long, inner boolean")
+    return documents.mapInArrow(entries, "doc_id long, gram long, content long, inner boolean, times long")
 
 
 class IndexFamily:
@@ -168,7 +170,7 @@ class IndexFamily:
     def add(self, entries: DataFrame) -> None:
         """Index a batch (see `index_entries`), merging levels of equal rank."""
         level, rank = entries.groupBy("gram").agg(
-            F.count("*").alias("runs"), F.min("content").alias("least"), F.max("content").alias("most"),
+            F.sum("times").alias("runs"), F.min("content").alias("least"), F.max("content").alias("most"),
             F.max("inner").alias("inner")), 0
         while rank in self.levels:
             level = self._merged(level.unionByName(self.levels.pop(rank))).checkpoint()
