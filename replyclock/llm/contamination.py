@@ -140,7 +140,7 @@ def find_phrases(documents: DataFrame, phrases: Phrases, slack: int = 0) -> tupl
         "row", "phrase", "terms", (F.col("position") - first["offset"]).alias("start"))
     if slack:
         moves = F.explode(F.sequence(F.lit(-slack), F.lit(slack)))
-        starts = starts.withColumn("start", F.col("start") + moves).distinct()
+        starts = starts.withColumn("move", moves).withColumn("start", F.col("start") + F.col("move")).drop("move").distinct()
         postings = postings.withColumn("move", moves).withColumn("position", F.col("position") + F.col("move"))
     else:
         postings = postings.withColumn("move", F.lit(0))

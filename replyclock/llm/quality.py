@@ -24,6 +24,7 @@ EMBEDDING, FILTERS = 3, 16
 CHUNK = 1 << 14
 #: A position counts as repeated if its four bytes also stand this many bytes before it.
 LAGS = range(2, 25)
+_AROUND = -(-LAGS[-1] // STRIDE) * STRIDE
 
 
 @dataclass
@@ -66,7 +67,10 @@ class ByteNetwork:
         data, most = padded(text), np.full(FILTERS, -np.inf, np.float32)
         step = CHUNK - (SPAN - 1) * STRIDE
         for at in range(0, max(1, len(data) - (SPAN - 1) * STRIDE), step):
-            most = np.maximum(most, self.responses(self.inputs(data[at : at + CHUNK])).max(0))
+            # A few bytes around the chunk, so that repeats are marked as in the whole text.
+            before = min(at, _AROUND)
+            x = self.inputs(data[at - before : at + CHUNK + STRIDE])[before // STRIDE :][: CHUNK // STRIDE]
+            most = np.maximum(most, self.responses(x).max(0))
         return most
 
     def score(self, text: bytes) -> float:
