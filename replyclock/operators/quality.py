@@ -41,9 +41,14 @@ def post_epochs(posts: DataFrame) -> DataFrame:
     )
 
 
-def _distinct_rows(df: DataFrame) -> DataFrame:
-    """Distinct whole rows with their copy count; nulls compare equal."""
-    return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+def _distinct_rows(df: DataFrame, *columns: str) -> DataFrame:
+    """Distinct whole rows, reduced to ``columns``, with their copy count; nulls compare equal.
+
+    Rows are compared by a SHA-256 of all their columns, taken at the scan, so
+    that long texts do not go through the shuffle.
+    """
+    whole = F.sha2(F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}), 256)
+    return df.select(*columns, whole.alias("_row")).groupBy(*columns, "_row").agg(F.count(F.lit(1)).alias("_copies"))
 
 
 def duplicate_users(users: DataFrame) -> DataFrame:
@@ -52,7 +57,7 @@ def duplicate_users(users: DataFrame) -> DataFrame:
     ``name_count`` counts distinct display names exactly, a null being one
     value; ``exact_copies`` is rows minus distinct whole rows.
     """
-    versions = _distinct_rows(users)
+    versions = _distinct_rows(users, "user_id", "display_name")
     per_id = versions.groupBy("user_id").agg(
         F.sum("_copies").alias("row_count"),
         F.count(F.lit(1)).alias("_versions"),
@@ -71,7 +76,7 @@ def duplicate_users(users: DataFrame) -> DataFrame:
 
 def duplicate_posts(posts: DataFrame) -> DataFrame:
     """Post ids in two or more rows: ``(post_id, row_count, version_count, accepted_count)``."""
-    versions = _distinct_rows(posts)
+    versions = _distinct_rows(posts, "post_id", "accepted_answer_id")
     per_id = versions.groupBy("post_id").agg(
         F.sum("_copies").alias("row_count"),
         F.count(F.lit(1)).alias("version_count"),

@@ -65,7 +65,9 @@ def select_users(users: DataFrame, rules: RankingRules) -> DataFrame:
 
 def keep_min_latency(pairs: DataFrame, rules: RankingRules, column: str = "latency") -> DataFrame:
     """Keep pairs at least ``rules.min_latency_seconds`` apart (negative gaps go too)."""
-    return pairs.where(F.col(column) >= F.lit(rules.min_latency).cast("long"))
+    # A null latency fails here rather than in a null test that Spark would move
+    # below the join, where it parses both dates once more.
+    return pairs.where(F.coalesce(F.col(column) >= F.lit(rules.min_latency).cast("long"), F.lit(False)))
 
 
 def split_posts_by_type(posts: DataFrame, rules: RankingRules) -> DataFrame:

@@ -39,14 +39,17 @@ def ingest_dump_folders(spark: SparkSession, posts_dump: str, users_dump: str, f
     accounting of each dump.
     """
     results = {}
-    for layout, path in ((POSTS, posts_dump), (USERS, users_dump)):
+    dumps = ((POSTS, posts_dump), (USERS, users_dump))
+    if strict_ids:  # both dumps, before anything is written
+        for layout, path in dumps:
+            xml_dump.require_clean_ids(xml_dump.bad_ids(xml_dump.read_dump_lines(spark, path), layout))
+    for layout, path in dumps:
         results[layout.name] = xml_dump.ingest_dump(
             spark,
             path,
             layout,
             table_path=f"{folder}/{layout.name}.parquet",
             quarantine_path=f"{folder}/{layout.name}_quarantine.parquet",
-            strict_ids=strict_ids,
         )
     return results
 
@@ -66,10 +69,16 @@ def quarantine_xml_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def bad_id_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Id attributes whose text is present and not blank but not a 64-bit integer."""
+def bad_id_report(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """Id attributes whose text is present and not blank but not a 64-bit integer.
+
+    With ``strict`` any such id fails the job; the error names the first reported line.
+    """
     posts_lines, users_lines = dump_lines(spark, data_dir)
-    return xml_dump.bad_ids(posts_lines, POSTS).unionByName(xml_dump.bad_ids(users_lines, USERS))
+    report = xml_dump.bad_ids(posts_lines, POSTS).unionByName(xml_dump.bad_ids(users_lines, USERS))
+    if strict:
+        xml_dump.require_clean_ids(report)
+    return report
 
 
 def ingest_line_counts(spark: SparkSession, data_dir: str) -> DataFrame:

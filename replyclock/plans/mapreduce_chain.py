@@ -150,24 +150,24 @@ class ChainFolders:
 
     @property
     def pairs(self) -> str:
-        return f"{self.root}/posts-posts"
+        return f"{self.root}/accepted-pairs"
 
     @property
     def means(self) -> str:
-        return f"{self.root}/users-time"
+        return f"{self.root}/mean-latencies"
 
     @property
     def stage(self) -> str:
-        return f"{self.root}/stage"
+        return f"{self.root}/means-by-latency"
 
     @property
     def final(self) -> str:
-        return f"{self.root}/final"
+        return f"{self.root}/ranked-parts"
 
 
 def run_pairs_job(posts_lines: DataFrame, out: str) -> DataFrame:
     """Job 1: write pair records to ``out``; returns the pairs."""
-    pairs = question_answer_pairs(posts_lines)
+    pairs = question_answer_pairs(posts_lines).checkpoint()  # written and returned from one run
     records.write_text(records.pair_record_lines(pairs), out)
     return pairs
 
@@ -175,7 +175,7 @@ def run_pairs_job(posts_lines: DataFrame, out: str) -> DataFrame:
 def run_means_job(spark: SparkSession, pairs_path: str, users_lines: DataFrame, out: str) -> DataFrame:
     """Job 2: read pair records, write user mean records to ``out``; returns the means."""
     pairs = records.parse_pair_records(spark.read.text(pairs_path))
-    means = user_means(pairs, users_lines)
+    means = user_means(pairs, users_lines).checkpoint()
     records.write_text(records.user_mean_record_lines(means), out)
     return means
 

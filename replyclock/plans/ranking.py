@@ -229,66 +229,26 @@ def user_latency_sums(posts: DataFrame, rules: RankingRules = RDD) -> DataFrame:
     )
 
 
-def hot_authors(posts: DataFrame, share: float = 0.001, min_answers: int = 10_000_000) -> list[int]:
-    """Authors owning at least ``share`` of all owned answers.
-
-    At most ``1 / share`` authors can pass, so the list is bounded by the
-    parameter, not the data, and may be brought to the driver. The total and
-    the per-author counts are aggregations over two pruned columns, combined
-    map-side. With fewer than ``min_answers`` answers in all, no author can
-    overload a task and the list is empty.
-    """
-    answers = posts.where((F.col("post_type_id") == ANSWER) & F.col("owner_user_id").isNotNull())
-    total = answers.count()
-    if total == 0 or total < min_answers:
-        return []
-    per_owner = answers.groupBy("owner_user_id").agg(F.count(F.lit(1)).alias("n"))
-    rows = per_owner.where(F.col("n") >= F.lit(total * share)).select("owner_user_id").collect()
-    return sorted(r[0] for r in rows)
-
-
-def answer_time(posts: DataFrame, users: DataFrame, rules: RankingRules = HIVE,
-                salt_buckets: int = 32, hot_share: float = 0.001,
-                min_answers_to_salt: int = 10_000_000) -> DataFrame:
+def answer_time(posts: DataFrame, users: DataFrame, rules: RankingRules = HIVE, salt_buckets: int = 16) -> DataFrame:
     """Every kept pair with each users row of its author: ``(user_id, display_name, speed)``.
 
-    This is the relation the Hive statement averages, before averaging. It
-    has one row per pair and users row, so it cannot be combined first; a
-    hot author's pairs are instead spread over ``salt_buckets`` join keys
-    (by a hash of the pair) and that author's users rows are repeated once
-    per bucket, so no task receives the hot group whatever the session's
-    skew settings. Authors below ``hot_share`` of all answers, and all
-    authors when there are fewer than ``min_answers_to_salt`` answers, are
-    joined as they are.
+    This is the relation that the ranking averages, before averaging. It has
+    one row per pair and users row, so it cannot be combined first. Every
+    author's pairs are spread over ``salt_buckets`` join keys by a hash of
+    the pair, and the narrow users rows are repeated once per bucket, so no
+    task receives a hot author's whole group.
     """
     questions = select_questions(posts, rules)
     answers = select_answers(posts, rules)
     pairs = with_latency(join_accepted_answers(questions, answers))
     pairs = keep_min_latency(pairs, rules).select("owner_user_id", "answer_id", "question_time", "latency")
-    people = select_users(users, rules)
-    hot = hot_authors(posts, hot_share, min_answers_to_salt) if salt_buckets > 1 else []
-    if not hot:
-        return join_users(pairs, people).select(
-            "user_id", "display_name", F.col("latency").alias("speed")
-        )
-    is_hot_pair = F.col("owner_user_id").isin(hot)
-    salted_pairs = pairs.withColumn(
-        "salt",
-        F.when(
-            is_hot_pair,
-            F.pmod(F.xxhash64("answer_id", "question_time", "latency"), F.lit(salt_buckets)),
-        ).otherwise(F.lit(0)).cast("long"),
-    )
-    buckets = F.array(*[F.lit(i).cast("long") for i in range(salt_buckets)])
-    salted_people = people.withColumn(
-        "salt",
-        F.explode(F.when(F.col("user_id").isin(hot), buckets).otherwise(F.array(F.lit(0).cast("long")))),
+    bucket = F.pmod(F.xxhash64("answer_id", "question_time", "latency"), F.lit(salt_buckets)).cast("int")
+    people = select_users(users, rules).withColumn(
+        "person_bucket", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1)))
     )
-    joined = salted_pairs.join(
-        salted_people,
-        (salted_pairs["owner_user_id"] == salted_people["user_id"])
-        & (salted_pairs["salt"] == salted_people["salt"]),
-        "inner",
+    joined = pairs.withColumn("pair_bucket", bucket).join(
+        people,
+        (F.col("owner_user_id") == F.col("user_id")) & (F.col("pair_bucket") == F.col("person_bucket")),
     )
     return joined.select("user_id", "display_name", F.col("latency").alias("speed"))
 
@@ -319,53 +279,3 @@ def accepted_answer_pairs(posts: DataFrame) -> DataFrame:
         "answer_date",
         (epoch_millis("answer_date") - epoch_millis("question_date")).alias("latency_ms"),
     )
-
-
-# The Hive statement in Spark SQL, with a named intermediate relation and a
-# derived table; ``{posts}`` and ``{users}`` are bound to DataFrames.
-HIVE_STATEMENT = """
-WITH answer_time AS (
-    SELECT u.display_name,
-           u.user_id,
-           t2.answer_seconds - t1.question_seconds AS speed
-    FROM (SELECT accepted_answer_id,
-                 unix_seconds(CASE WHEN creation_date RLIKE '{shape}'
-                      THEN try_to_timestamp(creation_date || 'Z', '{pattern}') END)
-                     AS question_seconds
-          FROM {{posts}}
-          WHERE post_type_id = 1 AND accepted_answer_id IS NOT NULL
-            AND creation_date IS NOT NULL) AS t1
-    JOIN (SELECT post_id, owner_user_id,
-                 unix_seconds(CASE WHEN creation_date RLIKE '{shape}'
-                      THEN try_to_timestamp(creation_date || 'Z', '{pattern}') END)
-                     AS answer_seconds
-          FROM {{posts}}
-          WHERE post_type_id = 2 AND owner_user_id IS NOT NULL
-            AND creation_date IS NOT NULL) AS t2
-      ON t1.accepted_answer_id = t2.post_id
-    JOIN {{users}} AS u
-      ON t2.owner_user_id = u.user_id
-    WHERE t2.answer_seconds - t1.question_seconds >= 5
-)
-SELECT user_id, display_name,
-       CAST(sum(CAST(speed AS DECIMAL(38,0))) AS DOUBLE) / count(*) AS answer_speed
-FROM answer_time
-GROUP BY user_id, display_name
-ORDER BY answer_speed, user_id, display_name NULLS FIRST
-"""
-
-
-def rank_answerers_sql(posts: DataFrame, users: DataFrame) -> DataFrame:
-    """The Hive-rule ranking written as one SQL statement with a CTE.
-
-    Same rows and order as ``rank_answerers(posts, users, HIVE)``; kept as
-    the statement form for teams that maintain the ranking in SQL. Catalyst
-    plans it the same way, except that it joins users before aggregating.
-    """
-    from replyclock.functions.dates import DATE_PATTERN, DATE_SHAPE
-
-    # Backslashes are SQL string escapes; braces would be read as DataFrame
-    # placeholders by the SQL formatter.
-    shape = DATE_SHAPE.replace("\\", "\\\\").replace("{", "{{").replace("}", "}}")
-    statement = HIVE_STATEMENT.format(shape=shape, pattern=DATE_PATTERN.replace("'", "\\'"))
-    return posts.sparkSession.sql(statement, posts=posts, users=users)

@@ -143,25 +143,6 @@ def tuple_line(speed: str = "answer_speed", user_id: str = "user_id",
     )
 
 
-def partition_keys(spark: SparkSession, parts: int) -> list[int]:
-    """For each partition index 0 .. parts-1, a bigint that hash partitioning sends there.
-
-    Hash partitioning places a row in ``pmod(hash(key), parts)``, the same
-    Murmur3 hash as the SQL ``hash`` function, so the keys are found by
-    hashing a few hundred small numbers (a bounded, one-off query).
-    """
-    probe = spark.range(0, 64 * parts).select(
-        "id", F.pmod(F.hash("id"), F.lit(parts)).alias("p")
-    )
-    first: dict[int, int] = {}
-    for row in probe.collect():
-        first.setdefault(row["p"], row["id"])
-    missing = [p for p in range(parts) if p not in first]
-    if missing:
-        raise RuntimeError(f"no key found for partitions {missing}")
-    return [first[p] for p in range(parts)]
-
-
 def write_ranked_parts(ranked: DataFrame, path: str, parts: int = 5,
                        order: tuple[str, ...] = ("position",)) -> None:
     """Write ``line`` into exactly ``parts`` files, file ``part`` holding its lines in ``order``.
@@ -173,11 +154,8 @@ def write_ranked_parts(ranked: DataFrame, path: str, parts: int = 5,
     them in name order gives the lines in order when parts never decrease
     along ``order``.
     """
-    keys = partition_keys(ranked.sparkSession, parts)
-    route = F.element_at(F.array(*[F.lit(k).cast("long") for k in keys]), F.col("part") + 1)
     ordered = (
-        ranked.withColumn("_route", route)
-        .repartition(parts, "_route")
+        ranked.repartitionById(parts, F.col("part").cast("int"))
         .sortWithinPartitions(*[F.col(c).asc_nulls_first() for c in order])
         .select("line")
     )
@@ -187,7 +165,7 @@ def write_ranked_parts(ranked: DataFrame, path: str, parts: int = 5,
 def write_single_file(lines: DataFrame, path: str, order: str = "position") -> None:
     """Write the ``line`` column to one text file in ``order``.
 
-    The sort runs distributed; only the final write is one task, which a
-    single output file needs by definition.
+    A single output file needs a single writing task; the sort runs inside it,
+    so that the order holds however the partitions before it are placed.
     """
-    lines.orderBy(order).select("line").coalesce(1).write.mode("errorifexists").text(path)
+    lines.repartition(1).sortWithinPartitions(order).select("line").write.mode("errorifexists").text(path)

@@ -255,8 +255,7 @@ def ingest_dump(
     The typed rows are written to ``table_path`` and, when given, the broken
     lines to ``quarantine_path``; neither may exist yet. Line counts are
     gathered while the table is written (``DataFrame.observe``), so they
-    cost no extra pass, and they tell whether the quarantine pass can find
-    every broken line without parsing XML again. With ``strict_ids`` the run
+    cost no extra pass. With ``strict_ids`` the run
     fails before writing when any id attribute is not integer text.
     """
     lines = read_dump_lines(spark, dump_path)
@@ -264,13 +263,11 @@ def ingest_dump(
         require_clean_ids(bad_ids(lines, layout))
     classified = classify_lines(lines, layout)
     kind = F.col("kind")
-    unshaped = F.col("value").rlike(ROW_START) & ~F.col("shaped")
     observation = Observation(f"ingest_{layout.name}")
     observed = classified.observe(
         observation,
         F.count(F.lit(1)).alias("total_lines"),
         *[F.count(F.when(kind == k, 1)).alias(f"{k}_lines") for k in KINDS],
-        F.count(F.when(unshaped, 1)).alias("unshaped_lines"),
     )
     (
         observed.where(kind == "row")
@@ -280,16 +277,7 @@ def ingest_dump(
     )
     metrics = observation.get
     if quarantine_path is not None:
-        if metrics["broken_lines"] == metrics["unshaped_lines"]:
-            # Every broken line already fails the shape check, so the
-            # quarantine pass checks shapes and parses nothing.
-            broken = lines.where(
-                F.col("value").rlike(ROW_START) & ~row_shaped(F.col("value"))
-            ).select(
-                F.lit(layout.name).alias("dump"), F.col("value").alias("line")
-            )
-        else:
-            broken = quarantined_lines(lines, layout)
+        broken = quarantined_lines(lines, layout)
         broken.write.mode("errorifexists").parquet(quarantine_path)
     return IngestResult(
         dump=layout.name,

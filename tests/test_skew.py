@@ -68,29 +68,16 @@ def _final_plan(df) -> str:
     return buffer.getvalue()
 
 
-def test_hot_author_join_is_split_by_adaptive_execution(spark):
-    posts, users = _hot_author_posts(spark)
-    with settings(spark, SMALL_DATA_SETTINGS):
-        df = answer_time(posts, users, salt_buckets=1)
-        assert df.count() == 19998
-        assert "SortMergeJoin(skew=true)" in _final_plan(df)
-
-
-def test_hot_author_is_salted_without_adaptive_execution(spark):
-    from replyclock.plans.ranking import hot_authors
-
+def test_hot_author_is_spread_over_tasks_at_any_size(spark):
     posts, users = _hot_author_posts(spark)
     no_aqe = {**SMALL_DATA_SETTINGS, "spark.sql.adaptive.enabled": "false"}
     with settings(spark, no_aqe):
-        assert hot_authors(posts) == []  # too few answers to need salting
-        hot = hot_authors(posts, min_answers=0)
-        assert 7 in hot and len(hot) <= 1000
-        salted = answer_time(posts, users, salt_buckets=8, min_answers_to_salt=0)
+        spread = answer_time(posts, users)
         plain = answer_time(posts, users, salt_buckets=1)
-        assert salted.exceptAll(plain).count() == 0 and plain.exceptAll(salted).count() == 0
-        # The hot author's rows are spread over the salt buckets.
+        assert spread.count() == 19998
+        assert spread.exceptAll(plain).count() == 0 and plain.exceptAll(spread).count() == 0
         per_task = (
-            salted.where(F.col("user_id") == 7)
+            spread.where(F.col("user_id") == 7)
             .groupBy(F.spark_partition_id().alias("task")).count().collect()
         )
         assert len(per_task) > 1
@@ -110,7 +97,7 @@ def test_hot_author_is_combined_before_the_shuffle(spark):
 def test_salted_answer_time_equals_plain_on_dirty_data(spark, data_root):
     posts = spark.read.parquet(f"{data_root}/odd/posts.parquet")
     users = spark.read.parquet(f"{data_root}/odd/users.parquet")
-    salted = answer_time(posts, users, salt_buckets=8, min_answers_to_salt=0)
+    salted = answer_time(posts, users, salt_buckets=8)
     plain = answer_time(posts, users, salt_buckets=1)
     assert salted.count() == plain.count()
     assert salted.exceptAll(plain).count() == 0 and plain.exceptAll(salted).count() == 0
