@@ -19,7 +19,6 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -27,16 +26,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from replyclock.llm.graph import lookup_join
-from replyclock.llm.texts import read_table, utf8
+from replyclock.llm.texts import byte_blocks, read_table, utf8
 
 MIN_MATCH = 200
 #: Bytes of the grams that are compared first, then where runs differ; the last are whole strings.
-GRAMS = (32, 180, MIN_MATCH)
+#: A gram of g bytes has MIN_MATCH - g + 1 places in a string: 169, then the square root of that, then one.
+GRAMS = (32, 188, MIN_MATCH)
+#: Bytes of text hashed at a time; the arrays of a block then fit a core's cache.
+BLOCK_BYTES = 1 << 16
 _BASE = 0x9E3779B97F4A7C15 | 5
 _MASK = (1 << 64) - 1
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=3)
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the hash base and of its inverse modulo 2^64, for texts of up to `size` bytes."""
     both = []
@@ -51,16 +53,21 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
 _BYTE = np.random.default_rng(20).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
-class HashedText:
-    """Hashes of any substring of a text, from one pass over it."""
+class Block:
+    """Some whole texts, end to end, with hashes of any substring from one pass over them."""
 
-    def __init__(self, text: bytes) -> None:
-        size = 1 << max(12, len(text).bit_length())
+    def __init__(self, texts: list[bytes]) -> None:
+        self.starts = np.cumsum([0, *map(len, texts)])
+        size = 1 << max(12, int(self.starts[-1]).bit_length())
         forward, self.inverse = _powers(size)
-        data = np.frombuffer(text, np.uint8)
+        data = np.frombuffer(b"".join(texts), np.uint8)
         self.sums = np.zeros(len(data) + 1, np.uint64)
         np.cumsum(_BYTE[data] * forward[: len(data)], out=self.sums[1:])
 
+    def rows(self, places: np.ndarray) -> np.ndarray:
+        """Numbers of the texts that hold these places."""
+        return np.searchsorted(self.starts, places, "right") - 1
+
     def hashes(self, starts: np.ndarray | slice, ends: np.ndarray | slice) -> np.ndarray:
         found = (self.sums[ends] - self.sums[starts]) * self.inverse[starts]
         # The low bits of a product know little of the high ones; mix them before comparing sizes.
@@ -83,33 +90,50 @@ def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
 
 
 class Runs:
-    """The runs of a text: strings start..last (first bytes) that share `gram`; `content` hashes the bytes they span.
+    """The runs of a block of texts: strings start..last (first bytes) that share `gram`.
 
-    `inner` marks runs in which a string may repeat within the run itself.
+    Positions count from the start of the block, and `row` tells which text a run
+    is in; no run or string crosses texts.
     """
 
-    def __init__(self, text: bytes, size: int = GRAMS[0], hashed: HashedText | None = None) -> None:
-        self.hashed = hashed or HashedText(text)
-        n, width = len(text), MIN_MATCH - size + 1
+    def __init__(self, block: Block, size: int = GRAMS[0]) -> None:
+        n, width = block.starts[-1], MIN_MATCH - size + 1
+        self.block, self.width = block, width
         if n < MIN_MATCH:
-            self.start = self.last = np.empty(0, np.int64)
-            self.gram = self.content = np.empty(0, np.uint64)
-            self.inner = np.empty(0, bool)
+            self.start = self.last = self.row = np.empty(0, np.int64)
+            self.grams = self.least = self.gram = np.empty(0, np.uint64)
             return
-        grams = self.hashed.hashes(slice(0, n - size + 1), slice(size, None))
-        least = sliding_minimum(grams, width)
+        grams = self.grams = block.hashes(slice(0, n - size + 1), slice(size, None))
+        least = self.least = sliding_minimum(grams, width) if width > 1 else grams
         # Whole strings stand alone, even if the next one is equal.
-        new = np.flatnonzero((least[1:] != least[:-1]) | (width == 1)) + 1
-        self.start = np.concatenate([[0], new])
-        self.last = np.concatenate([new, [len(least)]]) - 1
+        new = np.ones(len(least), bool)
+        if width > 1:
+            new[1:] = least[1:] != least[:-1]
+        # In each text, the places too near its end for a whole string are set apart and left out.
+        begin, end = block.starts[:-1], block.starts[1:]
+        tail = np.maximum(begin, end - MIN_MATCH + 1)
+        cuts = np.concatenate([begin, tail])
+        new[cuts[cuts < len(least)]] = True
+        start = np.flatnonzero(new)
+        last = np.append(start[1:], len(least)) - 1
+        row = block.rows(start)
+        whole = start < tail[row]
+        self.start, self.last, self.row = start[whole], last[whole], row[whole]
         self.gram = least[self.start]
-        self.content = self.hashed.hashes(self.start, self.last + MIN_MATCH)
-        # A repeat within a run makes its gram stand both early and late in it, at different places.
-        early = np.append(np.flatnonzero(grams[: len(least)] == least), n)
-        late = np.concatenate([[-n], np.flatnonzero(grams[width - 1 :] == least)])
-        first = early[np.searchsorted(early, self.start)]
-        final = late[np.searchsorted(late, self.last, "right") - 1]
-        self.inner = (first <= self.last) & (final >= self.start) & (first != final + width - 1)
+
+    def content(self, chosen: np.ndarray) -> np.ndarray:
+        """Hashes of the bytes that the chosen runs span."""
+        return self.block.hashes(self.start[chosen], self.last[chosen] + MIN_MATCH)
+
+    def inner(self, chosen: np.ndarray) -> np.ndarray:
+        """Whether a string may repeat within the chosen runs themselves."""
+        # Such a repeat makes the run's gram stand both early and late in it, at different places.
+        start, last, n = self.start[chosen], self.last[chosen], len(self.least)
+        early = np.append(np.flatnonzero(self.grams[:n] == self.least), n)
+        late = np.append(-n - self.width, np.flatnonzero(self.grams[self.width - 1 :] == self.least))
+        first = early[np.searchsorted(early, start)]
+        final = late[np.searchsorted(late, last, "right") - 1]
+        return (first <= last) & (final >= start) & (first != final + self.width - 1)
 
     def strings(self, chosen: np.ndarray) -> np.ndarray:
         """Starts of all strings in the chosen runs."""
@@ -117,12 +141,21 @@ class Runs:
         skipped = np.cumsum(sizes) - sizes
         return np.repeat(self.start[chosen] - skipped, sizes) + np.arange(sizes.sum())
 
-
     def holding(self, strings: np.ndarray) -> np.ndarray:
         """Numbers of the runs that hold any of the strings, given by their starts."""
         return np.unique(np.searchsorted(self.start, strings, "right") - 1)
 
 
+def among(values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Which hashes are among the wanted ones; most others are told by their low bits, without a search."""
+    low = np.uint64(0xFFFF)
+    seen = np.zeros(1 << 16, bool)
+    seen[wanted & low] = True
+    found = seen[values & low]
+    found[found] = np.isin(values[found], wanted)
+    return found
+
+
 def _signed(values: np.ndarray) -> pa.Array:
     return pa.array(values.view(np.int64))
 
@@ -136,26 +169,31 @@ def index_entries(documents: DataFrame, step: int = 0) -> DataFrame:
 
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            parts: list[tuple[np.ndarray, ...]] = []
-            rows: list[int] = []
-            open_grams = batch["_known"].field(1) if step else repeat(None)
-            for row, (text, still_open) in enumerate(zip(utf8(batch["text"]), open_grams)):
+            texts = utf8(batch["text"])
+            for low, high in byte_blocks(texts, BLOCK_BYTES):
                 if not step:
-                    runs, chosen = Runs(text), slice(None)
-                elif still_open.is_valid and len(still_open):
-                    before = Runs(text, GRAMS[step - 1])
-                    runs = Runs(text, GRAMS[step], before.hashed)
-                    chosen = runs.holding(before.strings(np.isin(before.gram, _unsigned(still_open))))
+                    runs = Runs(Block(texts[low:high]))
+                    chosen = np.arange(len(runs.start))
                 else:
-                    continue
+                    still_open = _grams(batch["_known"], "open", low, high)
+                    if not len(still_open):
+                        continue
+                    block = Block(texts[low:high])
+                    before = Runs(block, GRAMS[step - 1])
+                    runs = Runs(block, GRAMS[step])
+                    chosen = runs.holding(before.strings(among(before.gram, still_open)))
+                # Whole strings of the same gram are the same text; longer runs are told apart by their content.
+                row, whole = runs.row[chosen], GRAMS[step] == MIN_MATCH
+                content = runs.gram[chosen] if whole else runs.content(chosen)
                 # Runs of the same text are alike in all else; a text that repeats itself has many.
-                content, first, times = np.unique(runs.content[chosen], return_index=True, return_counts=True)
-                parts.append((runs.gram[chosen][first], content, runs.inner[chosen][first], times))
-                rows += [row] * len(parts[-1][0])
-            if rows:
-                gram, content, inner, times = (np.concatenate(x) for x in zip(*parts, strict=True))
+                order = np.lexsort((content, row))
+                row, content, chosen = row[order], content[order], chosen[order]
+                first = np.flatnonzero(np.append(True, (row[1:] != row[:-1]) | (content[1:] != content[:-1]))[: len(row)])
+                times = np.diff(np.append(first, len(row)))
+                gram, inner = runs.gram[chosen[first]], runs.inner(chosen[first])
+                content = np.zeros(len(first), np.uint64) if whole else content[first]
                 yield pa.RecordBatch.from_arrays(
-                    [batch["doc_id"].take(pa.array(rows)), _signed(gram), _signed(content), pa.array(inner), pa.array(times)],
+                    [batch["doc_id"].take(pa.array(row[first] + low)), _signed(gram), _signed(content), pa.array(inner), pa.array(times)],
                     ["doc_id", "gram", "content", "inner", "times"])
 
     return documents.mapInArrow(entries, "doc_id long, gram long, content long, inner boolean, times long")
@@ -215,9 +253,14 @@ def repeated_spans(documents: DataFrame, batches: int = 1) -> DataFrame:
 
     @F.arrow_udf("array<struct<start: long, end: long>>")
     def spans(texts: pa.Array, known: pa.Array) -> pa.Array:
-        kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
-        found = [find_spans(t, own.as_py()) for t, own in zip(utf8(texts), known.field(0), strict=True)]
-        return pa.array([[{"start": a, "end": b} for a, b in x] for x in found], kind)
+        texts, parts = utf8(texts), []
+        for low, high in byte_blocks(texts, BLOCK_BYTES):
+            row, start, end = find_spans(texts[low:high], _grams(known, "same", low, high))
+            parts.append((row + low, start, end))
+        row, start, end = (np.concatenate(x) for x in zip(*parts, strict=True)) if parts else [np.empty(0, np.int64)] * 3
+        offsets = np.searchsorted(row, np.arange(len(texts) + 1))
+        both = pa.StructArray.from_arrays([pa.array(start), pa.array(end)], ["start", "end"])
+        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), both)
 
     return _with_known(documents, known).withColumn("spans", spans("text", "_known")).drop("_known")
 
@@ -241,18 +284,19 @@ def without_repeats(documents: DataFrame) -> DataFrame:
 
 
 def _by_document(entries: DataFrame, family: IndexFamily, before: DataFrame | None = None) -> DataFrame:
-    """(doc_id, same, open): the document's repeated grams, by step, and those whose runs differ.
+    """(doc_id, same, open): the document's repeated grams, of any length, and those of the last step whose runs differ.
 
     What is known of a gram holds for all texts; doc_id only says where it is needed.
     """
     found = lookup_join(entries.select("doc_id", "gram"), family.repeated(), "gram").groupBy("doc_id").agg(
-        F.collect_set(F.when(~F.col("mixed"), F.col("gram"))).alias("new"),
+        F.collect_set(F.when(~F.col("mixed"), F.col("gram"))).alias("same"),
         F.collect_set(F.when(F.col("mixed"), F.col("gram"))).alias("open"))
     if before is None:
-        return found.select("doc_id", F.array("new").alias("same"), "open")
+        return found
     none = F.array().cast("array<long>")
+    found = found.withColumnRenamed("same", "new")
     return before.drop("open").join(found, "doc_id", "left").select(
-        "doc_id", F.concat("same", F.array(F.coalesce("new", none))).alias("same"), F.coalesce("open", none).alias("open"))
+        "doc_id", F.concat("same", F.coalesce("new", none)).alias("same"), F.coalesce("open", none).alias("open"))
 
 
 def _with_known(documents: DataFrame, known: DataFrame) -> DataFrame:
@@ -260,24 +304,27 @@ def _with_known(documents: DataFrame, known: DataFrame) -> DataFrame:
     return documents.join(known, F.col("doc_id") == F.col("_id"), "left").drop("_id")
 
 
-def _unsigned(values: pa.ListScalar) -> np.ndarray:
-    return values.values.to_numpy(zero_copy_only=False).view(np.uint64)
+def _grams(known: pa.StructArray, kind: str, low: int, high: int) -> np.ndarray:
+    """The grams known of some rows; what is known of a gram holds for all of them."""
+    lists = known.slice(low, high - low).filter(known.slice(low, high - low).is_valid()).field(kind)
+    return lists.flatten().to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64)
 
 
-def find_spans(text: bytes, repeated: list[list[int]] | None) -> list[tuple[int, int]]:
-    """Repeated byte ranges of a text, given the repeated grams that concern it for each length in GRAMS."""
-    at, hashed = [np.empty(0, np.int64)], None
-    for size, grams in zip(GRAMS, repeated or [], strict=False):
-        if grams:
-            runs = Runs(text, size, hashed)
-            hashed = runs.hashed
-            at.append(runs.strings(np.isin(runs.gram, np.array(grams, np.int64).view(np.uint64))))
+def find_spans(texts: list[bytes], repeated: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(number of the text, start, end) of each repeated byte range, in order, given the repeated grams of all lengths."""
+    if not len(repeated):
+        return (np.empty(0, np.int64),) * 3
+    block, at = Block(texts), []
+    for size in GRAMS:
+        runs = Runs(block, size)
+        at.append(runs.strings(among(runs.gram, repeated)))
     at = np.unique(np.concatenate(at))
-    if not len(at):
-        return []
-    gaps = np.flatnonzero(np.diff(at) > MIN_MATCH)
-    starts, ends = at[np.concatenate([[0], gaps + 1])], at[np.append(gaps, len(at) - 1)] + MIN_MATCH
-    return list(zip(starts.tolist(), ends.tolist(), strict=True))
+    row = block.rows(at)
+    new = np.append(True, (np.diff(at) > MIN_MATCH) | (np.diff(row) > 0))[: len(at)]
+    first = np.flatnonzero(new)
+    final = np.append(first[1:], len(at))[: len(first)] - 1
+    row = row[first]
+    return row, at[first] - block.starts[row], at[final] + MIN_MATCH - block.starts[row]
 
 
 def outside(text: bytes, spans: list[dict[str, int]]) -> list[bytes]:
