@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from replyclock.functions.dates import not_blank
 from replyclock.functions.ids import is_long_text
 from replyclock.operators.ordering import sort_by_mean
-from replyclock.plans import ranking
+from replyclock.plans import ranking, rankings
 from replyclock.rules import HIVE, RankingRules
 from replyclock.schemas import POSTS, USERS
 from replyclock.session import new_run_folder
@@ -138,6 +138,15 @@ def fastest_answerers_from_dumps(spark: SparkSession, data_dir: str) -> DataFram
     return store_ranking(ranked, path=new_run_folder(spark, "fastest-answerers-from-dumps"))
 
 
+def ranking_from_ingested_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest both dumps into stored tables once, then rank from those tables alone."""
+    posts_lines, users_lines = dump_lines(spark, data_dir)
+    folder = new_run_folder(spark, "ranking-from-ingested-tables")
+    xml_dump.ingest_posts(posts_lines).write.parquet(f"{folder}/posts.parquet")
+    xml_dump.ingest_users(users_lines).write.parquet(f"{folder}/users.parquet")
+    return rankings.fastest_answerers(spark, folder)
+
+
 def _id_failures(rows: DataFrame, dump: str, checks: list[tuple[str, F.Column]]) -> DataFrame:
     """Rows of ``(dump, attribute, raw_text, line)`` for each (attribute, applies) check that fails."""
     out = None

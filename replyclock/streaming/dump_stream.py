@@ -3,7 +3,8 @@
 Dumps are published as new files over time. Instead of re-reading the whole
 folder, a Structured Streaming query reads each new file once, classifies
 its lines with the same code as the batch ingestion, and appends typed rows
-and broken lines to one Parquet output partitioned by ``kind``. The file
+and broken lines to one Parquet output partitioned by ``kind``. Every other
+line leaves an empty row under its kind, so the output accounts for all lines. The file
 sink's metadata log and the checkpoint make each file count exactly once,
 also when the query is stopped and restarted or an executor is lost.
 
@@ -18,22 +19,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from replyclock.schemas import DumpLayout
-from replyclock.sources.xml_dump import classify_lines, typed_columns
+from replyclock.schemas import POSTS, USERS, DumpLayout
+from replyclock.session import new_run_folder
+from replyclock.sources.xml_dump import KINDS, classify_lines, typed_columns
 
 
 def stream_dump(spark: SparkSession, dump_folder: str, layout: DumpLayout, output: str,
                 checkpoint_location: str, max_files_per_trigger: int = 64,
-                processing_time: str | None = None) -> StreamingQuery:
+                processing_time: str | None = None, source_format: str = "text") -> StreamingQuery:
     """Start ingesting new files of ``dump_folder`` into ``output``.
 
     ``output`` gets ``kind=row`` (the typed columns) and ``kind=broken``
-    (the quarantined ``line``) partitions. Line counts per kind are observed
+    (the quarantined ``line``) partitions. ``source_format`` is ``text`` or
+    that of a table with a ``value`` column of lines. Line counts per kind are observed
     on every micro-batch under the name ``ingest_<dump>`` in the query's
     progress. Returns the running query.
     """
     lines = (
-        spark.readStream.format("text")
+        spark.readStream.format(source_format)
+        .schema("value string")
         .option("maxFilesPerTrigger", max_files_per_trigger)
         .load(dump_folder)
     )
@@ -42,9 +46,9 @@ def stream_dump(spark: SparkSession, dump_folder: str, layout: DumpLayout, outpu
     observed = classified.observe(
         f"ingest_{layout.name}",
         F.count(F.lit(1)).alias("total_lines"),
-        *[F.count(F.when(kind == k, 1)).alias(f"{k}_lines") for k in ("row", "framing", "broken", "other")],
+        *[F.count(F.when(kind == k, 1)).alias(f"{k}_lines") for k in KINDS],
     )
-    out = observed.where(kind.isin("row", "broken")).select(
+    out = observed.select(
         *typed_columns(layout),
         F.when(kind == "broken", F.col("value")).alias("line"),
         kind,
@@ -73,3 +77,26 @@ def streamed_quarantine(spark: SparkSession, output: str, layout: DumpLayout) ->
     return spark.read.parquet(output).where(F.col("kind") == "broken").select(
         F.lit(layout.name).alias("dump"), "line"
     )
+
+
+def streamed_line_counts(spark: SparkSession, output: str, layout: DumpLayout) -> DataFrame:
+    """Lines taken in so far by kind, one row, as the batch ingestion counts them."""
+    kind = F.col("kind")
+    return spark.read.parquet(output).agg(
+        F.count(F.lit(1)).alias("total_lines"), *[F.count_if(kind == k).alias(f"{k}_lines") for k in KINDS],
+    ).select(F.lit(layout.name).alias("dump"), "*")
+
+
+def ingest_line_tables(spark: SparkSession, data_dir: str, folder: str) -> None:
+    """Take in the new files of the line tables ``posts_xml`` and ``users_xml``; a repeat adds only newer files."""
+    for layout in (POSTS, USERS):
+        # Written as a pattern, the path may be a folder of files or a single file; a plain one must be a folder.
+        stream_dump(spark, f"{data_dir.rstrip('/')}/{{{layout.name}_xml}}.parquet", layout, f"{folder}/{layout.name}",
+                    f"{folder}/{layout.name}_progress", source_format="parquet").awaitTermination()
+
+
+def ingest_dump_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream both dumps into typed tables and a quarantine; returns the posts table."""
+    folder = new_run_folder(spark, "ingest-dump-stream")
+    ingest_line_tables(spark, data_dir, folder)
+    return streamed_rows(spark, f"{folder}/{POSTS.name}", POSTS)
