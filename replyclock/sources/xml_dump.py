@@ -95,6 +95,24 @@ def row_shaped(value: Column) -> Column:
     )
 
 
+def with_exact_names(value: Column, attributes) -> Column:
+    """The line with attributes renamed that differ from a wanted one in case only.
+
+    ``from_xml`` matches names by the session's case setting, while XML names
+    differ by case: ``id`` is not ``Id``. Few lines have such a name, and
+    only those are rewritten.
+    """
+    names = "|".join(attributes)
+    if not names:
+        return value
+    other_case = rf"(?!(?:{names})[\s=])(?i:{names})(?=\s*=)"
+    text = r"""(?:"[^"]*+"|'[^']*+')"""
+    # Each match goes on where the last one ended and passes over whole attributes, so no value is touched.
+    before = rf"""\G((?:^\uFEFF?\s*<row|\s*=\s*{text})(?:\s+[^\s="'<>]++\s*=\s*{text})*?\s+)"""
+    renamed = F.regexp_replace(value, f"{before}({other_case})", "$1unknown-$2")
+    return F.when(value.rlike(rf"\s{other_case}"), renamed).otherwise(value)
+
+
 def classify_lines(lines: DataFrame, layout: DumpLayout, attributes=None) -> DataFrame:
     """Add ``kind``, ``shaped`` and the parsed attributes (struct ``attrs``) to each line.
 
@@ -108,7 +126,7 @@ def classify_lines(lines: DataFrame, layout: DumpLayout, attributes=None) -> Dat
         attributes = _attributes_for(layout)
     shaped_lines = lines.select("value", row_shaped(F.col("value")).alias("shaped"))
     value, shaped = F.col("value"), F.col("shaped")
-    parsed = F.when(shaped, F.from_xml(value, _parse_schema(attributes), _FROM_XML_OPTIONS))
+    parsed = F.when(shaped, F.from_xml(with_exact_names(value, attributes), _parse_schema(attributes), _FROM_XML_OPTIONS))
     # The parse happens inside a generator: Catalyst cannot push later filters
     # or inline later field references through it, so every line is parsed
     # exactly once however many attributes and conditions use the result.

@@ -218,3 +218,16 @@ def test_tables_by_name_from_the_catalog(spark):
         assert read_table(spark, "replyclock_test_users").count() == 1
     finally:
         spark.catalog.dropTempView("replyclock_test_users")
+
+
+def test_attribute_names_match_exactly(spark):
+    """Made-up lines with names that differ by case only; text within values stays as it is."""
+    lines = [
+        '<row Id="1" id="5" Body="see id=\'7\' and ID = 8"/>',
+        '<row id="5" ID="6" Body=\'an id="9"\' />',
+        '<row id="5" id="6" Body="twice"/>',
+        '<row body="x" Id = "3" Title="BODY= id="/>',
+    ]
+    posts = xml_dump.ingest_posts(spark.createDataFrame([(x,) for x in lines], "value string"), ("post_id", "body", "title"))
+    assert {tuple(r) for r in posts.select("post_id", "body", "title").collect()} == {
+        (1, "see id='7' and ID = 8", None), (None, 'an id="9"', None), (3, None, "BODY= id=")}
