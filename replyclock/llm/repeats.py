@@ -180,7 +180,7 @@ def index_entries(documents: DataFrame, step: int = 0) -> DataFrame:
                     block = Block(texts[low:high])
                     before = Runs(block, GRAMS[step - 1])
                     runs = Runs(block, GRAMS[step])
-                    chosen = runs.holding(before.strings(among(before.gram, still_open)))
+                    chosen = runs.holding(before.strings(among(in_text(before.gram, before.row), still_open)))
                 # Whole strings of the same gram are the same text; longer runs are told apart by their content.
                 row, whole = runs.row[chosen], GRAMS[step] == MIN_MATCH
                 content = runs.gram[chosen] if whole else runs.content(chosen)
@@ -303,10 +303,18 @@ def _with_known(documents: DataFrame, known: DataFrame) -> DataFrame:
     return documents.join(known, F.col("doc_id") == F.col("_id"), "left").drop("_id")
 
 
+def in_text(grams: np.ndarray, row: np.ndarray) -> np.ndarray:
+    """Grams bound to the text they are in: one text may need a gram whose run in another was never compared."""
+    return grams ^ ((row.astype(np.uint64) + np.uint64(1)) * np.uint64(_BASE))
+
+
 def _grams(known: pa.StructArray, kind: str, low: int, high: int) -> np.ndarray:
-    """The grams known of some rows; what is known of a gram holds for all of them."""
-    lists = known.slice(low, high - low).filter(known.slice(low, high - low).is_valid()).field(kind)
-    return lists.flatten().to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64)
+    """The grams known of some rows, each bound to its row."""
+    part = known.slice(low, high - low)
+    valid = part.is_valid()
+    lists = part.filter(valid).field(kind)
+    row = np.repeat(np.flatnonzero(valid.to_numpy(zero_copy_only=False)), lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
+    return in_text(lists.flatten().to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64), row)
 
 
 def find_spans(texts: list[bytes], repeated: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -316,7 +324,7 @@ def find_spans(texts: list[bytes], repeated: np.ndarray) -> tuple[np.ndarray, np
     block, at = Block(texts), []
     for size in GRAMS:
         runs = Runs(block, size)
-        at.append(runs.strings(among(runs.gram, repeated)))
+        at.append(runs.strings(among(in_text(runs.gram, runs.row), repeated)))
     at = np.unique(np.concatenate(at))
     row = block.rows(at)
     new = np.append(True, (np.diff(at) > MIN_MATCH) | (np.diff(row) > 0))[: len(at)]
