@@ -50,6 +50,15 @@ LABELLED_BLOCKS = [
     (30, 0.0, 80, 0.0, 30, 0.0, 1, 0, 0), (4, 0.0, 1, 1.0, 2, 1.0, 0, 0, 0), (5, 0.0, 4, 0.0, 3, 0.5, 0, 0, 0),
     (3, 0.0, 6, 0.0, 0, 0.0, 0, 0, 0), (7, 0.8, 50, 0.0, 5, 1.0, 0, 0, 0), (20, 0.9, 4, 1.0, 12, 0.9, 0, 0, 0),
     (6, 1.0, 40, 0.0, 6, 1.0, 0, 1, 0), (5, 0.9, 5, 1.0, 30, 0.0, 0, 1, 0), (70, 0.0, 12, 0.0, 9, 0.0, 1, 1, 0),
+    # Pages that end with their article, and short blocks of an article before linked ones.
+    (60, 0.0, 45, 0.0, 0, 0.0, 0, 1, 1), (30, 0.0, 0, 0.0, 0, 0.0, 0, 1, 1), (5, 0.0, 50, 0.0, 0, 0.0, 0, 1, 1),
+    (55, 0.0, 40, 0.0, 0, 0.0, 0, 0, 1), (25, 0.0, 0, 0.0, 0, 0.0, 0, 0, 1), (18, 0.1, 6, 0.0, 0, 0.0, 0, 0, 1),
+    (6, 0.0, 1, 1.0, 3, 1.0, 0, 1, 1), (4, 0.0, 0, 0.0, 4, 0.5, 0, 1, 1), (10, 0.0, 60, 0.0, 5, 1.0, 0, 1, 1),
+    (8, 0.0, 50, 0.0, 0, 0.0, 0, 0, 0), (7, 0.0, 4, 1.0, 0, 0.0, 0, 0, 0), (13, 0.0, 50, 0.0, 0, 0.0, 0, 0, 1),
+    (3, 0.0, 50, 0.0, 45, 0.0, 0, 0, 1), (2, 0.0, 5, 1.0, 60, 0.0, 0, 0, 1), (12, 0.0, 0, 0.0, 0, 0.0, 0, 0, 1),
+    (5, 0.0, 50, 0.0, 3, 0.0, 0, 0, 1), (2, 0.0, 4, 0.0, 1, 0.0, 0, 0, 1), (16, 0.0, 40, 0.0, 5, 1.0, 0, 0, 1),
+    (3, 0.0, 40, 0.0, 6, 1.0, 0, 0, 0), (8, 0.0, 50, 0.0, 12, 0.9, 0, 0, 0), (4, 0.0, 0, 0.0, 60, 0.5, 0, 0, 0),
+    (4, 1.0, 60, 0.0, 0, 0.0, 0, 1, 0), (5, 1.0, 30, 0.0, 0, 0.0, 0, 0, 0), (40, 0.0, 50, 0.0, 0, 0.0, 1, 0, 0),
 ]
 
 

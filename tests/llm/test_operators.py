@@ -174,6 +174,15 @@ def test_main_text_of_pages(spark):
     assert found[2] == found[3] == ""
 
 
+def test_main_text_up_to_the_end_of_the_page():
+    tree, long = main_text.block_tree(), words(11, 40)
+    assert main_text.main_text(f"<p>{long}</p>", tree) == long
+    assert main_text.main_text(f"<article><p>{long}</p><p>The end.</p></article>", tree) == f"{long}\nThe end."
+    page = f"<article><h1>A title</h1><p><a href=x>By someone</a></p><p>{long}</p><p>Good night.</p></article><footer><a href=y>Home</a></footer>"
+    assert main_text.main_text(page, tree) == f"A title\n{long}\nGood night."
+    assert main_text.main_text(f"<div>{long}</div><div>All rights reserved</div>", tree) == long
+
+
 def test_quality_network_on_held_out_texts(odd):
     good = [words(i, 60).encode() for i in range(160)]
     bad = [(words(i, 30) + " " + "BUY!! NOW!! " * 8).encode() for i in range(160)]
