@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from replyclock.llm.texts import read_table
 
 #: Elements whose content is no text of the page.
-HIDDEN = {"script", "style", "noscript", "template", "svg", "math", "iframe", "object", "head", "title",
+HIDDEN = {"script", "style", "noscript", "template", "svg", "math", "iframe", "object", "title",
           "select", "textarea", "button", "canvas", "audio", "video"}
 #: Elements for navigation, forms and the like.
 ASIDE = {"nav", "header", "footer", "aside", "form", "menu", "dialog"}
@@ -30,7 +30,7 @@ ASIDE_NAMES = re.compile(
     r"popup|promo\w*|related|replies|share|sharing|sidebar|social|sponsor\w*|subscribe|disqus|widget)(?:$|[\s_-])", re.I)
 #: Elements that begin and end a block.
 BREAKS = {"address", "article", "blockquote", "body", "br", "center", "dd", "div", "dl", "dt", "fieldset", "figcaption", "figure",
-          "h1", "h2", "h3", "h4", "h5", "h6", "hr", "html", "li", "main", "ol", "p", "pre", "section", "table", "tbody",
+          "h1", "h2", "h3", "h4", "h5", "h6", "head", "hr", "html", "li", "main", "ol", "p", "pre", "section", "table", "tbody",
           "td", "tfoot", "th", "thead", "tr", "ul", *ASIDE}
 #: Elements without an end tag.
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
@@ -108,12 +108,25 @@ def block_tree() -> Tree:
     return grow(table[:, :-1], table[:, -1])
 
 
+def element_ends(page: str, name: str) -> dict[int, int]:
+    """Where elements of this name end, by their start; those without an end tag and self-closed ones are left out."""
+    ends, begun = {}, []
+    for tag in re.finditer(rf"<(/?){name}(?![^\s/>])(?:[^>\"']|\"[^\"]*\"|'[^']*')*>", page, re.I):
+        if tag[1]:
+            if begun:
+                ends[begun.pop()] = tag.end()
+        elif name not in ("svg", "math") or not tag[0].endswith("/>"):
+            begun.append(tag.start())
+    return ends
+
+
 def blocks(page: str) -> list[Block]:
     """The page's text blocks in order, white space folded, character references decoded."""
     found: list[Block] = []
     parts: list[tuple[str, bool]] = []
     open_tags: list[tuple[str, bool]] = []  # name, whether it marks content beside the article
-    at = hidden_until = 0
+    ends: dict[str, dict[int, int]] = {}  # of hidden elements
+    at = 0
 
     def close() -> None:
         text = " ".join(html.unescape("".join(x for x, _ in parts)).split())
@@ -123,9 +136,7 @@ def blocks(page: str) -> list[Block]:
             found.append(Block(text, linked, any(a for _, a in open_tags), "article" in names or "main" in names))
         parts.clear()
 
-    for tag in _MARKUP.finditer(page):
-        if tag.start() < hidden_until:
-            continue
+    while tag := _MARKUP.search(page, at):
         if tag.start() > at:
             parts.append((page[at : tag.start()], any(name == "a" for name, _ in open_tags)))
         at = tag.end()
@@ -139,9 +150,13 @@ def blocks(page: str) -> list[Block]:
                 if open_tags[i][0] == name:
                     del open_tags[i:]
                     break
+        elif name in ("script", "style"):  # what looks like a tag in them is none, and without an end tag they fill the page
+            end = re.compile(rf"</{name}\s*>", re.I).search(page, at)
+            at = end.end() if end else len(page)
         elif name in HIDDEN:
-            end = re.compile(rf"</{re.escape(name)}\s*>", re.I).search(page, at)
-            at = hidden_until = end.end() if end else len(page)
+            if name not in ends:
+                ends[name] = element_ends(page, name)
+            at = ends[name].get(tag.start(), at)
         elif name not in VOID and not tag[3].endswith("/"):
             names = " ".join(x for found_name in _NAMES.findall(tag[3]) for x in found_name)
             if name in ("p", "li", "td", "tr", "dd", "dt") and open_tags and open_tags[-1][0] == name:

@@ -183,6 +183,15 @@ def test_main_text_up_to_the_end_of_the_page():
     assert main_text.main_text(f"<div>{long}</div><div>All rights reserved</div>", tree) == long
 
 
+def test_hidden_elements_without_end_tag():
+    tree, long = main_text.block_tree(), words(12, 40)
+    for before in ("<html><head><title>T</title><meta charset=utf-8><body>", "<head><title>T</title>", "<svg class=icon />",
+                   "<svg><title>x</title><svg/><svg><text>a</text></svg><text>b</text></svg>", "<button>", "<object data=x>",
+                   "<script>if (a<b) {} // don't</script><p title='x'>"):
+        assert main_text.main_text(f"{before}<article><p>{long}</p></article><svg><text>c</text></svg>", tree) == long
+    assert main_text.main_text(f"<p>{long}</p><script>var x = '<p>{long}</p>'", tree) == long
+
+
 def test_quality_network_on_held_out_texts(odd):
     good = [words(i, 60).encode() for i in range(160)]
     bad = [(words(i, 30) + " " + "BUY!! NOW!! " * 8).encode() for i in range(160)]
