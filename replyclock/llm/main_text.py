@@ -24,10 +24,14 @@ HIDDEN = {"script", "style", "noscript", "template", "svg", "math", "iframe", "o
           "select", "textarea", "button", "canvas", "audio", "video"}
 #: Elements for navigation, forms and the like.
 ASIDE = {"nav", "header", "footer", "aside", "form", "menu", "dialog"}
-#: Words in class, id or role that mark such content in any other element.
+#: Whole names in class, id or role that mark such content in any other element. Names that only tell of such
+#: content elsewhere, like has-sidebar, are none of them.
 ASIDE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|footer|masthead|menu|nav\w*|newsletter|notice|"
-    r"popup|promo\w*|related|replies|share|sharing|sidebar|social|sponsor\w*|subscribe|disqus|widget)(?:$|[\s_-])", re.I)
+    r"(?:(?:site|page|main|top|bottom|post|primary|secondary)[_-]?)?"
+    r"(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|footer|masthead|menu|nav|navigation|newsletter|notice|"
+    r"popup|promos?|related|replies|share|sharing|sidebar|social|sponsor\w*|subscribe|disqus|widget)"
+    r"(?:[_-]?(?:area|banner|bar|block|box|buttons?|container|form|icons?|inner|items?|links?|list|menu|notice|popup|posts|section|"
+    r"thread|widget|wrap|wrapper|\d))*", re.I)
 #: Elements that begin and end a block.
 BREAKS = {"address", "article", "blockquote", "body", "br", "center", "dd", "div", "dl", "dt", "fieldset", "figcaption", "figure",
           "h1", "h2", "h3", "h4", "h5", "h6", "head", "hr", "html", "li", "main", "ol", "p", "pre", "section", "table", "tbody",
@@ -124,7 +128,9 @@ def blocks(page: str) -> list[Block]:
     """The page's text blocks in order, white space folded, character references decoded."""
     found: list[Block] = []
     parts: list[tuple[str, bool]] = []
-    open_tags: list[tuple[str, bool]] = []  # name, whether it marks content beside the article
+    open_tags: list[tuple[str, bool, bool]] = []  # name, whether the element and whether its class marks content beside the article
+    certain: list[Block] = []  # in an article
+    doubtful: list[Block] = []  # in an article inside an element with such a class
     ends: dict[str, dict[int, int]] = {}  # of hidden elements
     at = 0
 
@@ -132,13 +138,18 @@ def blocks(page: str) -> list[Block]:
         text = " ".join(html.unescape("".join(x for x, _ in parts)).split())
         if text:
             linked = len(html.unescape(" ".join(x for x, in_link in parts if in_link)).split())
-            names = {name for name, _ in open_tags}
-            found.append(Block(text, linked, any(a for _, a in open_tags), "article" in names or "main" in names))
+            names = [name for name, *_ in open_tags]
+            main, inner = (max((i for i, n in enumerate(names) if n in wanted), default=-1) for wanted in (("main",), ("main", "article")))
+            # A class says nothing about a main or article element further in.
+            aside = any(element or (i > inner and marked) for i, (_, element, marked) in enumerate(open_tags))
+            found.append(Block(text, linked, aside, inner >= 0))
+            if inner > main and not aside:
+                (doubtful if any(marked for *_, marked in open_tags[main + 1 : inner]) else certain).append(found[-1])
         parts.clear()
 
     while tag := _MARKUP.search(page, at):
         if tag.start() > at:
-            parts.append((page[at : tag.start()], any(name == "a" for name, _ in open_tags)))
+            parts.append((page[at : tag.start()], any(name == "a" for name, *_ in open_tags)))
         at = tag.end()
         if not tag[2]:
             continue
@@ -158,14 +169,17 @@ def blocks(page: str) -> list[Block]:
                 ends[name] = element_ends(page, name)
             at = ends[name].get(tag.start(), at)
         elif name not in VOID and not tag[3].endswith("/"):
-            names = " ".join(x for found_name in _NAMES.findall(tag[3]) for x in found_name)
+            names = " ".join(x for found_name in _NAMES.findall(tag[3]) for x in found_name).split()
             if name in ("p", "li", "td", "tr", "dd", "dt") and open_tags and open_tags[-1][0] == name:
                 open_tags.pop()  # its end tag was left out
-            aside = name in ASIDE or bool(ASIDE_NAMES.search(names)) and name not in ("html", "body", "article", "main")
-            open_tags.append((name, aside))
+            marked = name not in ("html", "head", "body", "article", "main") and any(map(ASIDE_NAMES.fullmatch, names))
+            open_tags.append((name, name in ASIDE, marked))
     if at < len(page):
-        parts.append((page[at:], any(name == "a" for name, _ in open_tags)))
+        parts.append((page[at:], any(name == "a" for name, *_ in open_tags)))
     close()
+    if certain:  # then the others are comments or teasers, which often are article elements too
+        for block in doubtful:
+            block.aside = True
     return found
 
 

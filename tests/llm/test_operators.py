@@ -192,6 +192,18 @@ def test_hidden_elements_without_end_tag():
     assert main_text.main_text(f"<p>{long}</p><script>var x = '<p>{long}</p>'", tree) == long
 
 
+def test_classes_that_mark_other_content():
+    tree, long, other = main_text.block_tree(), words(13, 40), words(14, 30)
+    for name in ("content has-sidebar", "navy", "promotion", "no-comments"):
+        assert main_text.main_text(f"<div class='{name}'><p>{long}</p></div>", tree) == long
+    for name in ("sidebar", "x widget"):
+        assert main_text.main_text(f"<div class='{name}'><article><p>{long}</p></article></div>", tree) == long
+        assert main_text.main_text(f"<div class='{name}'><main><p>{long}</p></main></div>", tree) == long
+    for name in ("sidebar", "site-footer", "cookie-banner", "x related-posts", "navbar", "comment-list", "ad-1234"):
+        assert main_text.main_text(f"<p>{long}</p><div class='{name}'><p>{other}</p></div>", tree) == long
+        assert main_text.main_text(f"<article>{long}</article><div id='{name.split()[-1]}'><article>{other}</article></div>", tree) == long
+
+
 def test_quality_network_on_held_out_texts(odd):
     good = [words(i, 60).encode() for i in range(160)]
     bad = [(words(i, 30) + " " + "BUY!! NOW!! " * 8).encode() for i in range(160)]
