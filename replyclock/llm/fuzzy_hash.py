@@ -36,7 +36,11 @@ def fingerprint(text: bytes) -> str:
         rolling[k:] += data[: len(data) - k] * np.uint32(pow(31, k + 1, 1 << 32))
     rolling *= _MIX
     rolling ^= rolling >> np.uint32(15)
-    return f"{block}:{_signature(rolling, block)}:{_signature(rolling, 2 * block)}"
+    own, twice = _signature(rolling, block), _signature(rolling, 2 * block)
+    while len(own) < SIGNATURE // 2 and block > LEAST_BLOCK:  # a text that repeats itself has few contexts that could end a chunk
+        block //= 2
+        own, twice = _signature(rolling, block), own
+    return f"{block}:{own}:{twice}"
 
 
 def _signature(rolling: np.ndarray, block: int) -> str:

@@ -152,6 +152,13 @@ def test_fingerprints_of_neighbours(odd, none):
     assert fuzzy_hash.compare_with_edits(none).count() == 0
 
 
+def test_repetitive_texts_stay_alike_under_edits():
+    for word in ("Bever ", "Retionly ", "Errest "):
+        text = words(15, 60) + word * 1500
+        marks = [fuzzy_hash.fingerprint(x.encode()) for x in (text, text[:4000] + "edit " + text[4000:])]
+        assert len(marks[0].split(":")[1]) >= fuzzy_hash.SIGNATURE // 2 and fuzzy_hash.likeness(*marks) > 0.9
+
+
 def test_edit_distance_equals_table():
     rng = random.Random(5)
     for _ in range(50):
