@@ -11,10 +11,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from replyclock.llm.texts import Adam, byte_blocks, id_remainder, read_table, sample_ids, sampled_texts, utf8
+from replyclock.llm.texts import Adam, byte_blocks, id_remainder, read_table, sampled_texts, utf8
 
 #: Bytes that the network reads in one window; texts are cut into such windows without gaps.
 WINDOW = 64
@@ -143,7 +143,7 @@ def train(texts: list[bytes], languages: list[str], steps: int = 250, batch: int
         adam.rate = 0.02 * (1 - step / steps) + 1e-4
         windows, target = np.zeros((batch, WINDOW), np.uint8), np.empty(batch, int)
         for i in range(batch):
-            target[i], own = members[i % len(members)]
+            target[i], own = members[(step * batch + i) % len(members)]
             text = own[rng.integers(len(own))]
             at = int(rng.integers(max(1, len(text) - WINDOW + 1)))
             part = text[at : at + WINDOW]
@@ -153,10 +153,21 @@ def train(texts: list[bytes], languages: list[str], steps: int = 250, batch: int
     return network
 
 
-def fit(documents: DataFrame, max_documents: int = 4000) -> LanguageNetwork:
-    """Train on at most `max_documents` documents with a language; a table without any gives no languages."""
-    known = documents.filter("lang is not null")
-    rows = sampled_texts(documents, sample_ids(known, max_documents, "lang"))
+def sample_languages(documents: DataFrame, n: int, per_language: int) -> DataFrame:
+    """(doc_id, lang) of at most n documents, every language's first ones before any second ones, by a hash of doc_id."""
+    known, order = documents.filter("lang is not null").select("doc_id", "lang"), (F.xxhash64("doc_id"), F.col("doc_id"))
+    sizes = known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(n)
+    # Of a common language only about twice the rows wanted go on, so that no task gets all of them.
+    share = order[0] / F.lit(2.0**64) + 0.5
+    few = known.join(F.broadcast(sizes), "lang").filter(share * F.col("count") <= 2 * per_language)
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(*order))
+    few = few.select("doc_id", "lang", place.alias("place")).filter(F.col("place") <= per_language)
+    return few.orderBy("place", *order).limit(n).drop("place")
+
+
+def fit(documents: DataFrame, max_documents: int = 4000, per_language: int = 1000) -> LanguageNetwork:
+    """Train on at most `max_documents` documents, shared evenly by the languages; a table without any gives no languages."""
+    rows = sampled_texts(documents, sample_languages(documents, max_documents, per_language))
     return train([x.encode() for x in rows["text"]], list(rows["lang"]))
 
 

@@ -230,6 +230,14 @@ def test_toxicity_from_positive_and_unlabelled_texts(odd):
     assert toxicity.score(odd, model).filter("toxicity between 0 and 1").count() == odd.count()
 
 
+def test_rare_languages_are_learnt(spark):
+    rows = spark.range(3000).selectExpr("id as doc_id", "concat('text ', id) as text", "if(id = 1234, 'rare', 'common') as lang")
+    assert language.fit(rows, max_documents=20).languages == ["common", "rare"]
+    assert language.sample_languages(rows, 20, 1000).count() == 20
+    few = language.sample_languages(rows, 4000, 100).groupBy("lang").count().collect()
+    assert {r.lang: r["count"] for r in few} == {"rare": 1, "common": 100}
+
+
 def test_language_gradients_and_held_out_texts(odd):
     network, rng = language.LanguageNetwork.untrained(["a", "b"]), np.random.default_rng(0)
     windows, target = rng.integers(1, 255, (9, 4)).astype(np.uint8), np.array([0, 1, 1, 0])
