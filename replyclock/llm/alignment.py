@@ -19,6 +19,7 @@ import os
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -44,6 +45,9 @@ class Vocabulary:
         self.tokens = tokens
         self.lengths = np.array([len(t) for t in tokens], np.int64)
 
+    def joined(self, ids: list[int]) -> bytes:
+        return b"".join(map(self.tokens.__getitem__, ids))
+
 
 class BytePairs(Vocabulary):
     """A byte-level vocabulary, from the text of a tokenizer.json file. Special tokens in texts are plain text."""
@@ -98,13 +102,12 @@ def align(texts: list[str], a: Vocabulary, b: Vocabulary) -> Aligned:
     """Tokens of each text after a leading space. A text whose bytes either side can't give back has no tokens."""
     ids = [a.encode(texts), b.encode(texts)]
     for i, text in enumerate(texts):
-        whole = b" " + text.encode()
-        if not text or any(b"".join([v.tokens[t] for t in side[i]]) != whole for v, side in zip((a, b), ids, strict=True)):
+        if not text or any(v.joined(side[i]) != b" " + text.encode() for v, side in zip((a, b), ids, strict=True)):
             ids[0][i] = ids[1][i] = []
     frames, flat, starts = [], [], []
     for vocabulary, side in zip((a, b), ids, strict=True):
         counts = np.array([len(x) for x in side], np.int64)
-        tokens = np.fromiter((t for x in side for t in x), np.int64, int(counts.sum()))
+        tokens = np.fromiter(chain.from_iterable(side), np.int64, int(counts.sum()))
         ends = np.cumsum(vocabulary.lengths[tokens])
         frames.append(pd.DataFrame({"start": ends - vocabulary.lengths[tokens], "end": ends, "token": np.arange(len(tokens)),
                                     "document": np.repeat(np.arange(len(texts)), counts)}))
@@ -141,7 +144,7 @@ def group_texts(found: Aligned) -> list[str]:
     for side in (0, 1):
         tokens[places[side]] = found.ids[side]
     written = _written(1 << int(tokens.max(initial=0)).bit_length())
-    parts = [written[i] for i in (3 * tokens + mark).tolist()]
+    parts = list(map(written.__getitem__, (3 * tokens + mark).tolist()))
     ends = found.starts[0] + found.starts[1]
     return ["".join(parts[i:j])[:-1] for i, j in zip(ends[:-1].tolist(), ends[1:].tolist(), strict=True)]
 
