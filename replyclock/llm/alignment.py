@@ -34,20 +34,24 @@ from replyclock.session import new_run_folder
 
 #: How the byte-level vocabulary's tokenizer splits texts before it merges bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: What stands for a space in the piece vocabulary.
+SPACE = "▁"
 #: A pair of ids is frequent if it holds at least this part of all links; there can't be more such pairs than this.
 FREQUENT = 1 << 17
 
 
+def _flat(ids: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    counts = np.array([len(x) for x in ids], np.int64)
+    return np.fromiter(chain.from_iterable(ids), np.int64, int(counts.sum())), counts
+
+
 class Vocabulary:
-    """Ids of texts and the bytes that each id stands for."""
+    """Bytes that each id stands for."""
 
     def __init__(self, tokens: list[bytes]) -> None:
         self.tokens = tokens
         self.lengths = np.array([len(t) for t in tokens], np.int64)
 
-    def joined(self, ids: list[int]) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, ids))
-
 
 class BytePairs(Vocabulary):
     """A byte-level vocabulary, from the text of a tokenizer.json file. Special tokens in texts are plain text."""
@@ -59,13 +63,14 @@ class BytePairs(Vocabulary):
         byte = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(other)}
         ranks = {bytes(byte[c] for c in token): i for token, i in model["vocab"].items()}
         merged = [model["vocab"]["".join(pair if isinstance(pair, list) else pair.split(" "))] for pair in model["merges"]]
-        if merged != sorted(merged):
-            raise ValueError("the vocabulary's ids must be in the order of its merges")
+        if merged != sorted(merged) or any(bytes([b]) not in ranks for b in range(256)):
+            raise ValueError("the vocabulary must hold every byte and have its ids in the order of its merges")
         super().__init__([t for t, _ in sorted(ranks.items(), key=lambda item: item[1])])
         self._encoding = tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
-    def encode(self, texts: list[str]) -> list[list[int]]:
-        return [self._encoding.encode_ordinary(" " + text) for text in texts]
+    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids of all texts, each after a space, their number in each text, and whether they give its bytes back: always."""
+        return *_flat([self._encoding.encode_ordinary(" " + text) for text in texts]), np.ones(len(texts), bool)
 
 
 class Pieces(Vocabulary):
@@ -75,10 +80,13 @@ class Pieces(Vocabulary):
         self._processor = processor = sentencepiece.SentencePieceProcessor(model_proto=model)
         super().__init__([
             bytes([int(processor.id_to_piece(i)[3:5], 16)]) if processor.is_byte(i)
-            else processor.id_to_piece(i).replace("▁", " ").encode() for i in range(processor.get_piece_size())])
+            else processor.id_to_piece(i).replace(SPACE, " ").encode() for i in range(processor.get_piece_size())])
 
-    def encode(self, texts: list[str]) -> list[list[int]]:
-        return self._processor.encode(texts, num_threads=1)
+    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """As `BytePairs.encode`. Texts with the sign for a space don't give their bytes back, nor do a few others."""
+        ids = self._processor.encode(texts, num_threads=1)
+        exact = [b"".join(map(self.tokens.__getitem__, own)) == b" " + text.encode() for own, text in zip(ids, texts, strict=True)]
+        return *_flat(ids), np.array(exact, bool)
 
 
 @dataclass
@@ -100,18 +108,15 @@ class Aligned:
 
 def align(texts: list[str], a: Vocabulary, b: Vocabulary) -> Aligned:
     """Tokens of each text after a leading space. A text whose bytes either side can't give back has no tokens."""
-    ids = [a.encode(texts), b.encode(texts)]
-    for i, text in enumerate(texts):
-        if not text or any(v.joined(side[i]) != b" " + text.encode() for v, side in zip((a, b), ids, strict=True)):
-            ids[0][i] = ids[1][i] = []
+    sides = [v.encode(texts) for v in (a, b)]
+    exact = np.array([t != "" for t in texts], bool) & sides[0][2] & sides[1][2]
     frames, flat, starts = [], [], []
-    for vocabulary, side in zip((a, b), ids, strict=True):
-        counts = np.array([len(x) for x in side], np.int64)
-        tokens = np.fromiter(chain.from_iterable(side), np.int64, int(counts.sum()))
-        ends = np.cumsum(vocabulary.lengths[tokens])
-        frames.append(pd.DataFrame({"start": ends - vocabulary.lengths[tokens], "end": ends, "token": np.arange(len(tokens)),
+    for vocabulary, (ids, counts, _) in zip((a, b), sides, strict=True):
+        ids, counts = ids[np.repeat(exact, counts)], np.where(exact, counts, 0)
+        ends = np.cumsum(vocabulary.lengths[ids])
+        frames.append(pd.DataFrame({"start": ends - vocabulary.lengths[ids], "end": ends, "token": np.arange(len(ids)),
                                     "document": np.repeat(np.arange(len(texts)), counts)}))
-        flat.append(tokens)
+        flat.append(ids)
         starts.append(np.append(0, np.cumsum(counts)))
     covering = pd.merge_asof(*frames, on="start", by="document", suffixes=("_a", "_b"))
     inside = pd.merge_asof(frames[1], frames[0].assign(begin=frames[0]["start"]), on="start", by="document", suffixes=("_b", "_a"))
