@@ -18,14 +18,14 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from replyclock.llm.graph import lookup_join
+from replyclock.llm.graph import SALTS, lookup_join
 from replyclock.llm.texts import byte_blocks, read_table, utf8
 
 MIN_MATCH = 200
@@ -120,7 +120,7 @@ class Runs:
         self.start, self.last, self.row = start[whole], last[whole], row[whole]
         self.gram = least[self.start]
 
-    def content(self, chosen: np.ndarray) -> np.ndarray:
+    def content(self, chosen: np.ndarray | slice = slice(None)) -> np.ndarray:
         """Hashes of the bytes that the chosen runs span."""
         return self.block.hashes(self.start[chosen], self.last[chosen] + MIN_MATCH)
 
@@ -160,10 +160,10 @@ def _signed(values: np.ndarray) -> pa.Array:
 
 
 def index_entries(documents: DataFrame, step: int = 0) -> DataFrame:
-    """(doc_id, gram, content, inner, times) for the different runs of every text.
+    """(row, gram, content, inner, times) for the different runs of every text.
 
-    From the second step on, `_known` lists grams of the step before whose runs
-    differ, and only runs that share a string with those are given.
+    From the second step on, only runs are given that share a string with those
+    runs of the step before whose content `_known.open` lists.
     """
 
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -174,28 +174,27 @@ def index_entries(documents: DataFrame, step: int = 0) -> DataFrame:
                     runs = Runs(Block(texts[low:high]))
                     chosen = np.arange(len(runs.start))
                 else:
-                    still_open = _grams(batch["_known"], "open", low, high)
+                    still_open = _contents(batch["_known"], "open", low, high)
                     if not len(still_open):
                         continue
                     block = Block(texts[low:high])
                     before = Runs(block, GRAMS[step - 1])
                     runs = Runs(block, GRAMS[step])
-                    chosen = runs.holding(before.strings(among(in_text(before.gram, before.row), still_open)))
-                # Whole strings of the same gram are the same text; longer runs are told apart by their content.
-                row, whole = runs.row[chosen], GRAMS[step] == MIN_MATCH
-                content = runs.gram[chosen] if whole else runs.content(chosen)
+                    chosen = runs.holding(before.strings(among(before.content(), still_open)))
+                row, content = runs.row[chosen], runs.content(chosen)
                 # Runs of the same text are alike in all else; a text that repeats itself has many.
                 order = np.lexsort((content, row))
                 row, content, chosen = row[order], content[order], chosen[order]
                 first = np.flatnonzero(np.append(True, (row[1:] != row[:-1]) | (content[1:] != content[:-1]))[: len(row)])
                 times = np.diff(np.append(first, len(row)))
-                gram, inner = runs.gram[chosen[first]], runs.inner(chosen[first])
-                content = np.zeros(len(first), np.uint64) if whole else content[first]
                 yield pa.RecordBatch.from_arrays(
-                    [batch["doc_id"].take(pa.array(row[first] + low)), _signed(gram), _signed(content), pa.array(inner), pa.array(times)],
-                    ["doc_id", "gram", "content", "inner", "times"])
+                    [batch["_row"].take(pa.array(row[first] + low)), _signed(runs.gram[chosen[first]]), _signed(content[first]),
+                     pa.array(runs.inner(chosen[first])), pa.array(times, pa.int32())],
+                    ["row", "gram", "content", "inner", "times"])
 
-    return documents.mapInArrow(entries, "doc_id long, gram long, content long, inner boolean, times long")
+    found = documents.mapInArrow(entries, "row long, gram long, content long, inner boolean, times int")
+    # A gram's entries are spread over SALTS tasks; counting and looking up then read the same shuffled entries.
+    return found.withColumn("salt", F.pmod("row", F.lit(SALTS)).cast("int")).repartition("gram", "salt")
 
 
 class IndexFamily:
@@ -203,14 +202,18 @@ class IndexFamily:
 
     def __init__(self) -> None:
         self.levels: dict[int, DataFrame] = {}
+        self.entries: list[DataFrame] = []
 
     def add(self, entries: DataFrame) -> None:
         """Index a batch (see `index_entries`), merging levels of equal rank."""
-        level, rank = entries.groupBy("gram").agg(
-            F.sum("times").alias("runs"), F.min("content").alias("least"), F.max("content").alias("most"),
-            F.max("inner").alias("inner")), 0
+        self.entries.append(entries)
+        # Whole entries are compared, so that this reads the same columns as `repeated` and Spark shuffles them once.
+        whole = F.struct("content", "row")
+        level, rank = self._merged(entries.groupBy("gram", "salt").agg(
+            F.sum("times").alias("runs"), F.min(whole)["content"].alias("least"), F.max(whole)["content"].alias("most"),
+            F.max("inner").alias("inner"))), 0
         while rank in self.levels:
-            level = self._merged(level.unionByName(self.levels.pop(rank))).checkpoint()
+            level = self._merged(level.unionByName(self.levels.pop(rank)))
             rank += 1
         self.levels[rank] = level
 
@@ -221,13 +224,23 @@ class IndexFamily:
             F.max("inner").alias("inner"))
 
     def repeated(self) -> DataFrame:
-        """(gram, mixed): grams of more than one run, or of one that may repeat itself; mixed if the runs' texts differ."""
-        levels = list(self.levels.values())
-        whole = levels[0]
-        for level in levels[1:]:
-            whole = whole.unionByName(level)
-        whole = self._merged(whole) if levels[1:] else whole
-        return whole.filter("runs > 1 or inner").select("gram", (F.col("inner") | (F.col("least") != F.col("most"))).alias("mixed"))
+        """(row, content, same, open) for runs that share their gram with others, or that may repeat themselves.
+
+        `same` tells that the whole run is repeated. `open` runs have to be compared
+        by longer grams: those whose content stands alone, and one of each other
+        content that shares a gram with them.
+        """
+        grams = reduce(DataFrame.unionByName, self.levels.values())
+        grams = self._merged(grams) if len(self.levels) > 1 else grams
+        grams = grams.filter("runs > 1 or inner").select("gram", ((F.col("least") == F.col("most")) & (F.col("runs") > 1)).alias("alike"))
+        grams = grams.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+        shared = reduce(DataFrame.unionByName, [x.join(grams, ["gram", "salt"]) for x in self.entries])
+        # A generator needs all its columns, so that both uses below read the same shuffled entries as the index did.
+        shared = shared.select(F.inline(F.array(F.struct("row", "content", "inner", "times", "alike"))))
+        contents = shared.groupBy("content").agg(F.sum("times").alias("runs"), F.min("row").alias("row"), F.min("alike").alias("alike"))
+        compared = contents.filter("not alike").select("row", "content", F.lit(False).alias("same"), F.lit(True).alias("open"))
+        same = lookup_join(shared.select("row", "content"), contents.filter("runs > 1").select("content"), "content")
+        return compared.unionByName(same.select("row", "content", F.lit(True).alias("same"), F.lit(False).alias("open")))
 
 
 def repeated_spans(documents: DataFrame, batches: int = 1) -> DataFrame:
@@ -235,33 +248,33 @@ def repeated_spans(documents: DataFrame, batches: int = 1) -> DataFrame:
 
     A byte is in a span if a string of MIN_MATCH bytes covers it that also starts
     at another place, in the same text or another. Null text counts as empty.
-    Spans are whole maximal runs of such bytes, in order. Rows with the same
+    Spans are whole maximal runs of such bytes, in order. Rows with the same or no
     doc_id are separate texts. `batches` tells in how many parts to index. An
     input column named `spans` is replaced.
     """
-    documents = documents.drop("spans")
-    entries, family = index_entries(documents.select("doc_id", "text")), IndexFamily()
+    documents = documents.drop("spans").withColumn("_row", F.xxhash64("doc_id", "text"))
+    texts, family = documents.select("_row", "text"), IndexFamily()
     for i in range(batches):
-        family.add(entries if batches == 1 else entries.filter(F.pmod(F.xxhash64("doc_id"), F.lit(batches)) == i))
-    known = _by_document(entries, family).checkpoint()
+        family.add(index_entries(texts if batches == 1 else texts.filter(F.pmod("_row", F.lit(batches)) == i)))
+    known = _by_document(family.repeated()).checkpoint()
     # The same join of whole documents comes again in each step; Spark shuffles the texts once and reads them again.
     for step in range(1, len(GRAMS)):
-        entries, family = index_entries(_with_known(documents, known), step), IndexFamily()
-        family.add(entries)
-        known = _by_document(entries, family, known)
+        family = IndexFamily()
+        family.add(index_entries(_with_known(documents, known), step))
+        known = _by_document(family.repeated(), known)
 
     @F.arrow_udf("array<struct<start: long, end: long>>")
     def spans(texts: pa.Array, known: pa.Array) -> pa.Array:
         texts, parts = utf8(texts), []
         for low, high in byte_blocks(texts, BLOCK_BYTES):
-            row, start, end = find_spans(texts[low:high], _grams(known, "same", low, high))
+            row, start, end = find_spans(texts[low:high], _contents(known, "same", low, high))
             parts.append((row + low, start, end))
         row, start, end = (np.concatenate(x) for x in zip(*parts, strict=True)) if parts else [np.empty(0, np.int64)] * 3
         offsets = np.searchsorted(row, np.arange(len(texts) + 1))
         both = pa.StructArray.from_arrays([pa.array(start), pa.array(end)], ["start", "end"])
         return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), both)
 
-    return _with_known(documents, known).withColumn("spans", spans("text", "_known")).drop("_known")
+    return _with_known(documents, known).withColumn("spans", spans("text", "_known")).drop("_known", "_row")
 
 
 def without_repeats(documents: DataFrame) -> DataFrame:
@@ -282,49 +295,38 @@ def without_repeats(documents: DataFrame) -> DataFrame:
     return cut.select(documents.columns)
 
 
-def _by_document(entries: DataFrame, family: IndexFamily, before: DataFrame | None = None) -> DataFrame:
-    """(doc_id, same, open): the document's repeated grams, of any length, and those of the last step whose runs differ.
-
-    What is known of a gram holds for all texts; doc_id only says where it is needed.
-    """
-    found = lookup_join(entries.select("doc_id", "gram"), family.repeated(), "gram").groupBy("doc_id").agg(
-        F.collect_set(F.when(~F.col("mixed"), F.col("gram"))).alias("same"),
-        F.collect_set(F.when(F.col("mixed"), F.col("gram"))).alias("open"))
+def _by_document(found: DataFrame, before: DataFrame | None = None) -> DataFrame:
+    """(row, same, open): contents of runs, of any length, that are repeated, and those of the last step to compare further."""
+    found = found.groupBy("row").agg(
+        F.collect_set(F.when(F.col("same"), F.col("content"))).alias("same"),
+        F.collect_set(F.when(F.col("open"), F.col("content"))).alias("open"))
     if before is None:
         return found
     none = F.array().cast("array<long>")
     found = found.withColumnRenamed("same", "new")
-    return before.drop("open").join(found, "doc_id", "left").select(
-        "doc_id", F.concat("same", F.coalesce("new", none)).alias("same"), F.coalesce("open", none).alias("open"))
+    return before.drop("open").join(found, "row", "left").select(
+        "row", F.concat("same", F.coalesce("new", none)).alias("same"), F.coalesce("open", none).alias("open"))
 
 
 def _with_known(documents: DataFrame, known: DataFrame) -> DataFrame:
-    known = known.select(F.col("doc_id").alias("_id"), F.struct("same", "open").alias("_known"))
-    return documents.join(known, F.col("doc_id") == F.col("_id"), "left").drop("_id")
-
-
-def in_text(grams: np.ndarray, row: np.ndarray) -> np.ndarray:
-    """Grams bound to the text they are in: one text may need a gram whose run in another was never compared."""
-    return grams ^ ((row.astype(np.uint64) + np.uint64(1)) * np.uint64(_BASE))
+    known = known.select("row", F.struct("same", "open").alias("_known"))
+    return documents.join(known, F.col("_row") == F.col("row"), "left").drop(known["row"])
 
 
-def _grams(known: pa.StructArray, kind: str, low: int, high: int) -> np.ndarray:
-    """The grams known of some rows, each bound to its row."""
+def _contents(known: pa.StructArray, kind: str, low: int, high: int) -> np.ndarray:
+    """The contents known of some rows. What is known of a content holds for every text that has it."""
     part = known.slice(low, high - low)
-    valid = part.is_valid()
-    lists = part.filter(valid).field(kind)
-    row = np.repeat(np.flatnonzero(valid.to_numpy(zero_copy_only=False)), lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
-    return in_text(lists.flatten().to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64), row)
+    return np.unique(part.filter(part.is_valid()).field(kind).flatten().to_numpy(zero_copy_only=False).astype(np.int64)).view(np.uint64)
 
 
 def find_spans(texts: list[bytes], repeated: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(number of the text, start, end) of each repeated byte range, in order, given the repeated grams of all lengths."""
+    """(number of the text, start, end) of each repeated byte range, in order, given the contents of repeated runs of all lengths."""
     if not len(repeated):
         return (np.empty(0, np.int64),) * 3
     block, at = Block(texts), []
     for size in GRAMS:
         runs = Runs(block, size)
-        at.append(runs.strings(among(in_text(runs.gram, runs.row), repeated)))
+        at.append(runs.strings(among(runs.content(), repeated)))
     at = np.unique(np.concatenate(at))
     row = block.rows(at)
     new = np.append(True, (np.diff(at) > MIN_MATCH) | (np.diff(row) > 0))[: len(at)]

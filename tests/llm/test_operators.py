@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import hashlib
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -39,28 +40,52 @@ def none(spark):
     return spark.createDataFrame([], SCHEMA)
 
 
-def test_repeated_spans_equal_brute_force(odd, none):
-    rows = [(r.doc_id, (r.text or "").encode()) for r in odd.collect()]
-    size, seen = repeats.MIN_MATCH, {}
-    for _, text in rows:
-        for i in range(len(text) - size + 1):
-            seen[text[i : i + size]] = seen.get(text[i : i + size], 0) + 1
-    expected = []
-    for doc, text in rows:
+def without_repeated_bytes(texts):
+    """What is left of each text without the bytes of strings that start at another place too."""
+    size, seen = repeats.MIN_MATCH, Counter()
+    for text in texts:
+        seen.update(text[i : i + size] for i in range(len(text) - size + 1))
+    left = []
+    for text in texts:
         gone = np.zeros(len(text), bool)
         for i in range(len(text) - size + 1):
             if seen[text[i : i + size]] > 1:
                 gone[i : i + size] = True
-        expected.append((doc, bytes(np.frombuffer(text, np.uint8)[~gone])))
+        left.append(bytes(np.frombuffer(text, np.uint8)[~gone]))
+    return left
+
+
+def left_by_spans(documents, batches=1):
+    found = repeats.repeated_spans(documents, batches).collect()
+    return sorted((r.text or "", b"".join(repeats.outside((r.text or "").encode(), [s.asDict() for s in r.spans]))) for r in found)
+
+
+def test_repeated_spans_equal_brute_force(odd, none):
+    texts = [r.text or "" for r in odd.collect()]
+    expected = sorted(zip(texts, without_repeated_bytes([t.encode() for t in texts]), strict=True))
     for batches in (1, 3):
-        found = repeats.repeated_spans(odd, batches).collect()
-        left = [(r.doc_id, b"".join(repeats.outside((r.text or "").encode(), [s.asDict() for s in r.spans]))) for r in found]
-        assert sorted(left) == sorted(expected)
+        assert left_by_spans(odd, batches) == expected
     assert repeats.repeated_spans(none).count() == 0
     kept = repeats.without_repeats(odd)
     assert kept.columns == odd.columns and kept.count() == odd.count()
 
 
+def test_passages_of_nearly_the_least_length(spark):
+    """Texts put together from parts of shared passages, many just shorter or longer than a match, some twice in one text."""
+    rng = random.Random(12)
+    passages = [words(i, 90) for i in range(12)]
+    texts = []
+    for i in range(600):
+        parts = []
+        for _ in range(rng.randint(1, 5)):
+            passage, size = rng.choice(passages), rng.choice([150, 179, 180, 181, 195, 199, 200, 201, 230, 300])
+            start = rng.randint(0, 60)
+            parts += [passage[start : start + size], words(rng.randint(0, 10**6), rng.randint(0, 12))]
+        texts.append(rng.choice(["", " "]).join(parts + parts[: rng.choice([0, 0, 0, 1])]))
+    documents = spark.createDataFrame([(i if i % 5 else None, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    assert left_by_spans(documents) == sorted(zip(texts, without_repeated_bytes([t.encode() for t in texts]), strict=True))
+
+
 def test_any_two_bits_lie_outside_a_mask():
     for a in range(simhash.BITS):
         for b in range(a):
