@@ -25,8 +25,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from replyclock.llm.graph import SALTS, lookup_join
+from replyclock.llm.graph import lookup_join
 from replyclock.llm.texts import byte_blocks, read_table, utf8
+from replyclock.session import new_run_folder
 
 MIN_MATCH = 200
 #: Bytes of the grams that are compared first, then where runs differ; the last are whole strings.
@@ -192,9 +193,7 @@ def index_entries(documents: DataFrame, step: int = 0) -> DataFrame:
                      pa.array(runs.inner(chosen[first])), pa.array(times, pa.int32())],
                     ["row", "gram", "content", "inner", "times"])
 
-    found = documents.mapInArrow(entries, "row long, gram long, content long, inner boolean, times int")
-    # A gram's entries are spread over SALTS tasks; counting and looking up then read the same shuffled entries.
-    return found.withColumn("salt", F.pmod("row", F.lit(SALTS)).cast("int")).repartition("gram", "salt")
+    return documents.mapInArrow(entries, "row long, gram long, content long, inner boolean, times int")
 
 
 class IndexFamily:
@@ -206,12 +205,10 @@ class IndexFamily:
 
     def add(self, entries: DataFrame) -> None:
         """Index a batch (see `index_entries`), merging levels of equal rank."""
-        self.entries.append(entries)
-        # Whole entries are compared, so that this reads the same columns as `repeated` and Spark shuffles them once.
-        whole = F.struct("content", "row")
-        level, rank = self._merged(entries.groupBy("gram", "salt").agg(
-            F.sum("times").alias("runs"), F.min(whole)["content"].alias("least"), F.max(whole)["content"].alias("most"),
-            F.max("inner").alias("inner"))), 0
+        self.entries.append(entries.select("row", "gram", "content", "times"))
+        level, rank = entries.groupBy("gram").agg(
+            F.sum("times").alias("runs"), F.min("content").alias("least"), F.max("content").alias("most"),
+            F.max("inner").alias("inner")), 0
         while rank in self.levels:
             level = self._merged(level.unionByName(self.levels.pop(rank)))
             rank += 1
@@ -224,23 +221,25 @@ class IndexFamily:
             F.max("inner").alias("inner"))
 
     def repeated(self) -> DataFrame:
-        """(row, content, same, open) for runs that share their gram with others, or that may repeat themselves.
+        """(row, content, times, alike): runs that share their gram with others, or that may repeat themselves.
 
-        `same` tells that the whole run is repeated. `open` runs have to be compared
-        by longer grams: those whose content stands alone, and one of each other
-        content that shares a gram with them.
+        `alike` tells that all runs of the gram are the same text, so that every string in them is repeated.
         """
         grams = reduce(DataFrame.unionByName, self.levels.values())
         grams = self._merged(grams) if len(self.levels) > 1 else grams
         grams = grams.filter("runs > 1 or inner").select("gram", ((F.col("least") == F.col("most")) & (F.col("runs") > 1)).alias("alike"))
-        grams = grams.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-        shared = reduce(DataFrame.unionByName, [x.join(grams, ["gram", "salt"]) for x in self.entries])
-        # A generator needs all its columns, so that both uses below read the same shuffled entries as the index did.
-        shared = shared.select(F.inline(F.array(F.struct("row", "content", "inner", "times", "alike"))))
-        contents = shared.groupBy("content").agg(F.sum("times").alias("runs"), F.min("row").alias("row"), F.min("alike").alias("alike"))
-        compared = contents.filter("not alike").select("row", "content", F.lit(False).alias("same"), F.lit(True).alias("open"))
-        same = lookup_join(shared.select("row", "content"), contents.filter("runs > 1").select("content"), "content")
-        return compared.unionByName(same.select("row", "content", F.lit(True).alias("same"), F.lit(False).alias("open")))
+        return lookup_join(reduce(DataFrame.unionByName, self.entries), grams, "gram").drop("gram")
+
+
+def compared_contents(shared: DataFrame) -> DataFrame:
+    """(row, content, same, open) from `IndexFamily.repeated`: runs that are repeated, and runs to compare by longer grams.
+
+    Of runs with the same text, one is compared for all. `shared` is read twice.
+    """
+    contents = shared.groupBy("content").agg(F.sum("times").alias("runs"), F.min("row").alias("row"), F.min("alike").alias("alike"))
+    compared = contents.filter("not alike").select("row", "content", F.lit(False).alias("same"), F.lit(True).alias("open"))
+    same = lookup_join(shared.select("row", "content"), contents.filter("runs > 1").select("content"), "content")
+    return compared.unionByName(same.select("row", "content", F.lit(True).alias("same"), F.lit(False).alias("open")))
 
 
 def repeated_spans(documents: DataFrame, batches: int = 1) -> DataFrame:
@@ -256,12 +255,15 @@ def repeated_spans(documents: DataFrame, batches: int = 1) -> DataFrame:
     texts, family = documents.select("_row", "text"), IndexFamily()
     for i in range(batches):
         family.add(index_entries(texts if batches == 1 else texts.filter(F.pmod("_row", F.lit(batches)) == i)))
-    known = _by_document(family.repeated()).checkpoint()
+    spark, folder = documents.sparkSession, new_run_folder(documents.sparkSession, "shared-runs")
+    family.repeated().write.parquet(folder)
+    known = _by_document(compared_contents(spark.read.parquet(folder))).checkpoint()
     # The same join of whole documents comes again in each step; Spark shuffles the texts once and reads them again.
     for step in range(1, len(GRAMS)):
         family = IndexFamily()
         family.add(index_entries(_with_known(documents, known), step))
-        known = _by_document(family.repeated(), known)
+        found = family.repeated().select("row", "content", F.col("alike").alias("same"), (~F.col("alike")).alias("open"))
+        known = _by_document(found, known)
 
     @F.arrow_udf("array<struct<start: long, end: long>>")
     def spans(texts: pa.Array, known: pa.Array) -> pa.Array:
