@@ -22,6 +22,7 @@ from functools import lru_cache, reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -169,18 +170,16 @@ def index_entries(documents: DataFrame, step: int = 0) -> DataFrame:
 
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            if step:  # only texts with open runs are read again
+                batch = batch.filter(pc.greater(pc.list_value_length(pc.struct_field(batch["_known"], "open")), 0))
             texts = utf8(batch["text"])
             for low, high in byte_blocks(texts, BLOCK_BYTES):
-                if not step:
-                    runs = Runs(Block(texts[low:high]))
-                    chosen = np.arange(len(runs.start))
-                else:
-                    still_open = _contents(batch["_known"], "open", low, high)
-                    if not len(still_open):
-                        continue
-                    block = Block(texts[low:high])
+                block = Block(texts[low:high])
+                runs = Runs(block, GRAMS[step])
+                chosen = np.arange(len(runs.start))
+                if step:
                     before = Runs(block, GRAMS[step - 1])
-                    runs = Runs(block, GRAMS[step])
+                    still_open = _contents(pc.struct_field(batch["_known"], "open"), low, high)
                     chosen = runs.holding(before.strings(among(before.content(), still_open)))
                 row, content = runs.row[chosen], runs.content(chosen)
                 # Runs of the same text are alike in all else; a text that repeats itself has many.
@@ -267,11 +266,7 @@ def repeated_spans(documents: DataFrame, batches: int = 1) -> DataFrame:
 
     @F.arrow_udf("array<struct<start: long, end: long>>")
     def spans(texts: pa.Array, known: pa.Array) -> pa.Array:
-        texts, parts = utf8(texts), []
-        for low, high in byte_blocks(texts, BLOCK_BYTES):
-            row, start, end = find_spans(texts[low:high], _contents(known, "same", low, high))
-            parts.append((row + low, start, end))
-        row, start, end = (np.concatenate(x) for x in zip(*parts, strict=True)) if parts else [np.empty(0, np.int64)] * 3
+        row, start, end = find_spans(utf8(texts), pc.struct_field(known, "same"))
         offsets = np.searchsorted(row, np.arange(len(texts) + 1))
         both = pa.StructArray.from_arrays([pa.array(start), pa.array(end)], ["start", "end"])
         return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), both)
@@ -298,16 +293,15 @@ def without_repeats(documents: DataFrame) -> DataFrame:
 
 
 def _by_document(found: DataFrame, before: DataFrame | None = None) -> DataFrame:
-    """(row, same, open): contents of runs, of any length, that are repeated, and those of the last step to compare further."""
+    """(row, same, open): contents of repeated runs, one list for each step, and those of the last step to compare further."""
     found = found.groupBy("row").agg(
-        F.collect_set(F.when(F.col("same"), F.col("content"))).alias("same"),
+        F.collect_set(F.when(F.col("same"), F.col("content"))).alias("new"),
         F.collect_set(F.when(F.col("open"), F.col("content"))).alias("open"))
     if before is None:
-        return found
+        return found.select("row", F.array("new").alias("same"), "open")
     none = F.array().cast("array<long>")
-    found = found.withColumnRenamed("same", "new")
     return before.drop("open").join(found, "row", "left").select(
-        "row", F.concat("same", F.coalesce("new", none)).alias("same"), F.coalesce("open", none).alias("open"))
+        "row", F.concat("same", F.array(F.coalesce("new", none))).alias("same"), F.coalesce("open", none).alias("open"))
 
 
 def _with_known(documents: DataFrame, known: DataFrame) -> DataFrame:
@@ -315,27 +309,34 @@ def _with_known(documents: DataFrame, known: DataFrame) -> DataFrame:
     return documents.join(known, F.col("_row") == F.col("row"), "left").drop(known["row"])
 
 
-def _contents(known: pa.StructArray, kind: str, low: int, high: int) -> np.ndarray:
-    """The contents known of some rows. What is known of a content holds for every text that has it."""
-    part = known.slice(low, high - low)
-    return np.unique(part.filter(part.is_valid()).field(kind).flatten().to_numpy(zero_copy_only=False).astype(np.int64)).view(np.uint64)
-
-
-def find_spans(texts: list[bytes], repeated: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(number of the text, start, end) of each repeated byte range, in order, given the contents of repeated runs of all lengths."""
-    if not len(repeated):
-        return (np.empty(0, np.int64),) * 3
-    block, at = Block(texts), []
-    for size in GRAMS:
-        runs = Runs(block, size)
-        at.append(runs.strings(among(runs.content(), repeated)))
-    at = np.unique(np.concatenate(at))
-    row = block.rows(at)
-    new = np.append(True, (np.diff(at) > MIN_MATCH) | (np.diff(row) > 0))[: len(at)]
-    first = np.flatnonzero(new)
+def _contents(lists: pa.Array, low: int, high: int) -> np.ndarray:
+    """The contents in the lists of some rows. What is known of a content holds for every text that has it."""
+    return np.unique(lists.slice(low, high - low).flatten().to_numpy(zero_copy_only=False).astype(np.int64)).view(np.uint64)
+
+
+def find_spans(texts: list[bytes], same: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(number of the text, start, end) of each repeated byte range, in order.
+
+    `same` has for each text, or null, a list for each length in GRAMS of the contents of its repeated runs.
+    """
+    rows, places = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+    for step, size in enumerate(GRAMS):
+        lists = pc.list_element(same, step)
+        chosen = np.flatnonzero(pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False))
+        lists, own = lists.take(pa.array(chosen)), [texts[i] for i in chosen]
+        for low, high in byte_blocks(own, BLOCK_BYTES):
+            block = Block(own[low:high])
+            runs = Runs(block, size)
+            at = runs.strings(among(runs.content(), _contents(lists, low, high)))
+            row = block.rows(at)
+            rows.append(chosen[row + low])
+            places.append(at - block.starts[row])
+    row, at = np.concatenate(rows), np.concatenate(places)
+    order = np.lexsort((at, row))
+    row, at = row[order], at[order]
+    first = np.flatnonzero(np.append(True, (np.diff(at) > MIN_MATCH) | (np.diff(row) > 0))[: len(at)])
     final = np.append(first[1:], len(at))[: len(first)] - 1
-    row = row[first]
-    return row, at[first] - block.starts[row], at[final] + MIN_MATCH - block.starts[row]
+    return row[first], at[first], at[final] + MIN_MATCH
 
 
 def outside(text: bytes, spans: list[dict[str, int]]) -> list[bytes]:
