@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from replyclock.functions.dates import epoch_millis, epoch_seconds
@@ -30,8 +30,12 @@ def merge_posts(posts: DataFrame, last_column: str | None = None) -> DataFrame:
     return latest.select(*[f"latest.{c}" for c in columns])
 
 
-def response_times(posts: DataFrame) -> DataFrame:
-    """Per month of asking: questions, answered and accepted ones, and the median wait in seconds."""
+def question_waits(posts: DataFrame) -> DataFrame:
+    """(question_id, month, question_time, first_wait, accepted) for every dated question.
+
+    `first_wait` is the seconds to the first answer that counts, null without one;
+    `accepted` tells whether one of these is the accepted answer.
+    """
     dated = merge_posts(posts, "creation_date").withColumn("time", epoch_seconds("creation_date"))
     questions = dated.where((F.col("post_type_id") == QUESTION) & F.col("time").isNotNull()).select(
         F.col("post_id").alias("question_id"), "accepted_answer_id", F.col("time").alias("question_time"),
@@ -40,16 +44,30 @@ def response_times(posts: DataFrame) -> DataFrame:
         F.col("post_id").alias("answer_id"), "parent_id", F.col("time").alias("answer_time"))
     wait = F.col("answer_time") - F.col("question_time")
     counted = wait >= HIVE.min_latency_seconds
-    waits = questions.join(answers, F.col("question_id") == F.col("parent_id"), "left").groupBy("question_id", "month").agg(
+    return questions.join(answers, F.col("question_id") == F.col("parent_id"), "left").groupBy(
+        "question_id", "month", "question_time").agg(
         F.min(F.when(counted, wait)).alias("first_wait"),
         F.max(F.coalesce(counted & (F.col("answer_id") == F.col("accepted_answer_id")), F.lit(False))).alias("accepted"))
-    return waits.groupBy("month").agg(
+
+
+def response_times(posts: DataFrame) -> DataFrame:
+    """Per month of asking: questions, answered and accepted ones, and the median wait in seconds."""
+    return question_waits(posts).groupBy("month").agg(
         F.count(F.lit(1)).alias("question_count"),
         F.count("first_wait").alias("answered_count"),
         F.count_if("accepted").alias("accepted_count"),
         F.percentile("first_wait", 0.5).alias("median_wait"))
 
 
+def accepted_pairs(posts: DataFrame, *question_columns: Column) -> DataFrame:
+    """(owner_user_id, latency, ...) of the current posts' accepted answers, under the rules of the Hive ranking."""
+    current = merge_posts(posts, "owner_user_id")
+    questions = current.where((F.col("post_type_id") == QUESTION) & F.col("accepted_answer_id").isNotNull()).select(
+        "accepted_answer_id", epoch_seconds("creation_date").alias("question_time"), *question_columns)
+    pairs = keep_min_latency(with_latency(join_accepted_answers(questions, select_answers(current, HIVE))), HIVE)
+    return pairs.drop("accepted_answer_id", "answer_id", "question_time", "answer_time")
+
+
 def top_by_tag(posts: DataFrame, places: int = TOP_AUTHORS) -> DataFrame:
     """Per tag, the authors with the most accepted answers and their mean answer time in seconds."""
     current = merge_posts(posts, "tags")
