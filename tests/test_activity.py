@@ -65,7 +65,7 @@ def test_streamed_line_tables(spark, data_root, scratch):
     for _ in range(2):  # the second run finds no new files
         dump_stream.ingest_line_tables(spark, folder, scratch)
         for layout, lines in zip((POSTS, USERS), dump_lines(spark, folder), strict=True):
-            output = f"{scratch}/{layout.name}"
+            output = f"{scratch}/tables"
             assert _same(dump_stream.streamed_rows(spark, output, layout), xml_dump.ingest_rows(lines, layout))
             assert _same(dump_stream.streamed_quarantine(spark, output, layout), xml_dump.quarantined_lines(lines, layout))
             assert _same(dump_stream.streamed_line_counts(spark, output, layout), xml_dump.line_counts(lines, layout))

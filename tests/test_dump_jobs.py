@@ -134,3 +134,10 @@ def test_strict_ids_follow_each_job(spark, scratch, extra_posts, extra_users, ma
                 run(os.path.join(scratch, name + "-strict"), True)
         else:
             assert run(os.path.join(scratch, name + "-strict"), True).count() == 1
+
+
+@pytest.mark.parametrize(("job", "dumps_read"), [("mapreduce", 2), ("rdd", 1)])
+def test_strict_checks_parse_each_dump_once(spark, job, dumps_read):
+    lines = spark.createDataFrame([("<row/>",)], "value string")
+    plan = dumps.strict_id_failures(lines, lines, job)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_xml") == dumps_read
