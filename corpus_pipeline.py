@@ -26,11 +26,12 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each SimHash group: the one with the smallest id, once."""
-    groups = simhash.near_duplicates(docs)
-    kept = groups.filter("doc_id = component_id").select("doc_id").distinct()
-    copies = Window.partitionBy("doc_id").orderBy("text")
-    return docs.join(kept, "doc_id", "left_semi").withColumn("_copy", F.row_number().over(copies)).filter("_copy = 1").drop("_copy")
+    """Keep one document of each SimHash group. Rows are told apart by id and text, so missing and repeated ids lose nothing else."""
+    rows = docs.withColumn("_row", contamination.row_key())
+    groups = simhash.near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"))
+    kept = groups.filter("doc_id = component_id").select(F.col("doc_id").alias("_row")).distinct()
+    copies = Window.partitionBy("_row").orderBy("_row")  # whole rows that repeat
+    return rows.join(kept, "_row", "left_semi").withColumn("_copy", F.row_number().over(copies)).filter("_copy = 1").drop("_copy", "_row")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
