@@ -38,6 +38,22 @@ BREAKS = {"address", "article", "blockquote", "body", "br", "center", "dd", "div
           "td", "tfoot", "th", "thead", "tr", "ul", *ASIDE}
 #: Elements without an end tag.
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
+#: Elements that stand for parts of a page; a form around any of them is there for technical reasons.
+PARTS = {"header", "nav", "main", "article", "section", "aside", "footer", "h1"}
+_TAG = re.compile(r"<(/?)([a-zA-Z][^\s/><]*)|<!--|<[!?]")
+_SIGN = re.compile(r"[<>\"']")
+_NAMES = re.compile(
+    r"(?:(?:site|page|main|top|bottom|post|primary|secondary)[_-]?)?"
+    r"(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|footer|masthead|menu|nav|navigation|newsletter|notice|"
+    r"popup|promos?|related|replies|share|sharing|sidebar|social|sponsor\w*|subscribe|disqus|widget)"
+    r"(?:[_-]?(?:area|banner|bar|block|box|buttons?|container|form|icons?|inner|items?|links?|list|menu|notice|popup|posts|section|"
+    r"thread|widget|wrap|wrapper|\d))*", re.I)
+#: Elements that begin and end a block.
+BREAKS = {"address", "article", "blockquote", "body", "br", "center", "dd", "div", "dl", "dt", "fieldset", "figcaption", "figure",
+          "h1", "h2", "h3", "h4", "h5", "h6", "head", "hr", "html", "li", "main", "ol", "p", "pre", "section", "table", "tbody",
+          "td", "tfoot", "th", "thead", "tr", "ul", *ASIDE}
+#: Elements without an end tag.
+VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 _MARKUP = re.compile(r"<!--.*?(?:-->|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S)
 _NAMES = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 
@@ -66,12 +82,56 @@ LABELLED_BLOCKS = [
 ]
 
 
+@dataclass(eq=False)
+class Mark:
+    """An open element that is made for content beside the article, with the next such element around it."""
+
+    around: Mark | None
+    element: Element
+    holds: bool | None = None
+
+    def decide(self) -> bool:
+        """Whether this or an element around it holds."""
+        open_marks, mark = [], self
+        while mark and mark.holds is None:
+            open_marks.append(mark)
+            mark = mark.around
+        holds = mark is not None and mark.holds
+        for mark in reversed(open_marks):
+            holds = mark.holds = holds or (mark.element.ended and not mark.element.technical)
+        return holds
+
+
+@dataclass(eq=False)
+class Element:
+    """An open element and what it and those around it say about their text."""
+
+    name: str
+    linked: bool = False
+    #: Elements for other content, and such by their class inside the innermost article or main element.
+    beside: Mark | None = None
+    marked: Mark | None = None
+    #: Elements with such a class inside the innermost main element, and those of them around the innermost article.
+    in_main: Mark | None = None
+    doubts: Mark | None = None
+    #: The innermost article or main element.
+    article: str = ""
+    #: Whether it ended before the page did; without an end tag, an element tells nothing about what follows.
+    ended: bool = False
+    #: Whether it is a form around whole parts of the page.
+    technical: bool = False
+
+
 @dataclass
 class Block:
     text: str
     linked: int
-    aside: bool
-    article: bool
+    inside: Element
+    aside: bool = False
+
+    @property
+    def article(self) -> bool:
+        return self.inside.article != ""
 
 
 @dataclass
@@ -112,74 +172,141 @@ def block_tree() -> Tree:
     return grow(table[:, :-1], table[:, -1])
 
 
-def element_ends(page: str, name: str) -> dict[int, int]:
-    """Where elements of this name end, by their start; those without an end tag and self-closed ones are left out."""
-    ends, begun = {}, []
-    for tag in re.finditer(rf"<(/?){name}(?![^\s/>])(?:[^>\"']|\"[^\"]*\"|'[^']*')*>", page, re.I):
-        if tag[1]:
-            if begun:
-                ends[begun.pop()] = tag.end()
-        elif name not in ("svg", "math") or not tag[0].endswith("/>"):
-            begun.append(tag.start())
+@dataclass
+class Tag:
+    start: int
+    end: int
+    name: str
+    closing: bool
+    attributes: str
+
+    @property
+    def empty(self) -> bool:
+        return self.attributes.endswith("/")
+
+
+def read_tags(page: str) -> list[Tag]:
+    """All tags in order, found in one pass; comments and declarations have no name.
+
+    A tag ends at the next `>` outside quotes, or where another begins. Quotes that
+    never close are plain characters.
+    """
+    found, at, open_quotes = [], 0, {}
+    while begin := _TAG.search(page, at):
+        if not begin[2]:
+            sign = "-->" if begin[0] == "<!--" else ">"
+            end = page.find(sign, begin.end())
+            at = len(page) if end < 0 else end + len(sign)
+            found.append(Tag(begin.start(), at, "", False, ""))
+            continue
+        at = begin.end()
+        while sign := _SIGN.search(page, at):
+            at = sign.end()
+            if sign[0] in "<>":
+                break
+            if sign[0] not in open_quotes:
+                end = page.find(sign[0], at)
+                if end < 0:
+                    open_quotes[sign[0]] = True
+                else:
+                    at = end + 1
+        stop = sign.start() if sign else len(page)
+        at = stop + 1 if sign and sign[0] == ">" else stop
+        name = begin[2].lower()
+        found.append(Tag(begin.start(), at, name, bool(begin[1]), page[begin.end() : stop]))
+        if name in ("script", "style") and not begin[1]:  # what looks like a tag in them is none, and without an end tag they fill the page
+            end = re.compile(rf"</{name}\s*>", re.I).search(page, at)
+            at = end.start() if end else len(page)
+            if not end:
+                found.append(Tag(at, at, name, True, ""))
+    return found
+
+
+def hidden_ends(tags: list[Tag]) -> dict[int, int]:
+    """Numbers of the end tags of hidden elements, by those of their start tags; those without an end tag are left out."""
+    ends, begun = {}, {name: [] for name in HIDDEN}
+    for i, tag in enumerate(tags):
+        if tag.name in HIDDEN:
+            if not tag.closing:
+                if not (tag.empty and tag.name in ("svg", "math")):
+                    begun[tag.name].append(i)
+            elif begun[tag.name]:
+                ends[begun[tag.name].pop()] = i
     return ends
 
 
+def opened(tag: Tag, around: Element) -> Element:
+    """The element that a start tag opens."""
+    name = tag.name
+    own = Element(name, around.linked or name == "a", around.beside, around.marked, around.in_main, around.doubts, around.article)
+    if name in ("article", "main"):
+        own.marked, own.article = None, name  # a class says nothing about an article further in
+        own.in_main, own.doubts = (None, None) if name == "main" else (around.in_main, around.in_main)
+    elif name in ASIDE and not (name == "header" and around.article == "article"):  # an article's header holds its title
+        own.beside = Mark(around.beside, own)
+    elif name not in ("html", "head", "body"):
+        names = " ".join(x for found in _NAMES.findall(tag.attributes) for x in found).split()
+        if any(map(ASIDE_NAMES.fullmatch, names)):
+            own.marked, own.in_main = Mark(around.marked, own), Mark(around.in_main, own)
+    return own
+
+
 def blocks(page: str) -> list[Block]:
     """The page's text blocks in order, white space folded, character references decoded."""
     found: list[Block] = []
     parts: list[tuple[str, bool]] = []
-    open_tags: list[tuple[str, bool, bool]] = []  # name, whether the element and whether its class marks content beside the article
-    certain: list[Block] = []  # in an article
-    doubtful: list[Block] = []  # in an article inside an element with such a class
-    ends: dict[str, dict[int, int]] = {}  # of hidden elements
-    at = 0
+    stack = [Element("")]
+    places: dict[str, list[int]] = {}  # of open elements in the stack, by name
+    tags = read_tags(page)
+    ends, at, i = hidden_ends(tags), 0, 0
 
     def close() -> None:
         text = " ".join(html.unescape("".join(x for x, _ in parts)).split())
         if text:
             linked = len(html.unescape(" ".join(x for x, in_link in parts if in_link)).split())
-            names = [name for name, *_ in open_tags]
-            main, inner = (max((i for i, n in enumerate(names) if n in wanted), default=-1) for wanted in (("main",), ("main", "article")))
-            # A class says nothing about a main or article element further in.
-            aside = any(element or (i > inner and marked) for i, (_, element, marked) in enumerate(open_tags))
-            found.append(Block(text, linked, aside, inner >= 0))
-            if inner > main and not aside:
-                (doubtful if any(marked for *_, marked in open_tags[main + 1 : inner]) else certain).append(found[-1])
+            found.append(Block(text, linked, stack[-1]))
         parts.clear()
 
-    while tag := _MARKUP.search(page, at):
-        if tag.start() > at:
-            parts.append((page[at : tag.start()], any(name == "a" for name, *_ in open_tags)))
-        at = tag.end()
-        if not tag[2]:
-            continue
-        name = tag[2].lower()
-        if name in BREAKS:
+    def leave(depth: int, ended: bool) -> None:
+        while len(stack) > depth:
+            element = stack.pop()
+            element.ended = ended
+            places[element.name].pop()
+
+    while i < len(tags):
+        tag = tags[i]
+        if tag.start > at:
+            parts.append((page[at : tag.start], stack[-1].linked))
+        if tag.name in BREAKS:
             close()
-        if tag[1]:
-            for i in range(len(open_tags) - 1, -1, -1):
-                if open_tags[i][0] == name:
-                    del open_tags[i:]
-                    break
-        elif name in ("script", "style"):  # what looks like a tag in them is none, and without an end tag they fill the page
-            end = re.compile(rf"</{name}\s*>", re.I).search(page, at)
-            at = end.end() if end else len(page)
-        elif name in HIDDEN:
-            if name not in ends:
-                ends[name] = element_ends(page, name)
-            at = ends[name].get(tag.start(), at)
-        elif name not in VOID and not tag[3].endswith("/"):
-            names = " ".join(x for found_name in _NAMES.findall(tag[3]) for x in found_name).split()
-            if name in ("p", "li", "td", "tr", "dd", "dt") and open_tags and open_tags[-1][0] == name:
-                open_tags.pop()  # its end tag was left out
-            marked = name not in ("html", "head", "body", "article", "main") and any(map(ASIDE_NAMES.fullmatch, names))
-            open_tags.append((name, name in ASIDE, marked))
+        if tag.closing:
+            if places.get(tag.name):
+                leave(places[tag.name][-1], tag.name not in ("body", "html"))
+        elif tag.name in HIDDEN:
+            i = ends.get(i, i)
+        elif tag.name not in VOID and not tag.empty and (tag.attributes or tag.name in BREAKS):  # others tell nothing
+            if tag.name in ("p", "li", "td", "tr", "dd", "dt") and stack[-1].name == tag.name:
+                leave(len(stack) - 1, True)  # its end tag was left out
+            if tag.name in PARTS and places.get("form"):
+                stack[places["form"][-1]].technical = True
+            if tag.name != "form" or not places.get("form"):  # forms can't stand in each other
+                places.setdefault(tag.name, []).append(len(stack))
+                stack.append(opened(tag, stack[-1]))
+        at = tags[i].end
+        i += 1
     if at < len(page):
-        parts.append((page[at:], any(name == "a" for name, *_ in open_tags)))
+        parts.append((page[at:], stack[-1].linked))
     close()
+    leave(1, False)
+    certain = False
+    for block in found:
+        own = block.inside
+        block.aside = any([mark.decide() for mark in (own.beside, own.marked) if mark])
+        certain |= own.article == "article" and not block.aside and not (own.doubts and own.doubts.decide())
     if certain:  # then the others are comments or teasers, which often are article elements too
-        for block in doubtful:
-            block.aside = True
+        for block in found:
+            own = block.inside
+            block.aside |= own.article == "article" and own.doubts is not None and own.doubts.decide()
     return found
 
 
