@@ -148,16 +148,16 @@ def ranking_from_ingested_tables(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def _id_failures(rows: DataFrame, dump: str, checks: list[tuple[str, F.Column]]) -> DataFrame:
-    """Rows of ``(dump, attribute, raw_text, line)`` for each (attribute, applies) check that fails."""
-    out = None
+    """Rows of ``(dump, attribute, raw_text, line)`` for each (attribute, applies) check that fails.
+
+    All checks look at one row together, so the dump is parsed once.
+    """
+    failures = []
     for attr, applies in checks:
         raw = xml_dump.attribute(attr)
-        part = rows.where(applies & ~is_long_text(raw)).select(
-            F.lit(dump).alias("dump"), F.lit(attr).alias("attribute"),
-            raw.alias("raw_text"), F.col("value").alias("line"),
-        )
-        out = part if out is None else out.unionByName(part)
-    return out
+        failures.append(F.when(applies & ~is_long_text(raw), F.struct(F.lit(attr).alias("attribute"), raw.alias("raw_text"))))
+    return rows.select(F.col("value").alias("line"), F.inline(F.array_compact(F.array(*failures)))).select(
+        F.lit(dump).alias("dump"), "attribute", "raw_text", "line")
 
 
 def strict_id_failures(posts_lines: DataFrame, users_lines: DataFrame, job: str) -> DataFrame:

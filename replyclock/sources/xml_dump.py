@@ -32,7 +32,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from replyclock.functions.dates import is_blank
@@ -196,19 +197,32 @@ def quarantined_lines(lines: DataFrame, layout: DumpLayout) -> DataFrame:
     )
 
 
-def line_counts(lines: DataFrame, layout: DumpLayout) -> DataFrame:
-    """One row accounting for every line of a dump by kind."""
-    classified = classify_lines(lines, layout, attributes=())
+def parsed_lines(lines: DataFrame, layout: DumpLayout) -> DataFrame:
+    """(kind, row, line): each line's kind, the typed ``row`` of a row line, and the text of a broken one.
+
+    Persist this to write typed rows, quarantine and counts from one parse.
+    """
+    classified, kind = classify_lines(lines, layout), F.col("kind")
+    return classified.select(
+        kind,
+        F.when(kind == "row", F.struct(*typed_columns(layout))).alias("row"),
+        F.when(kind == "broken", F.col("value")).alias("line"),
+    )
+
+
+def count_kinds(classified: DataFrame, layout: DumpLayout) -> DataFrame:
+    """One row with the number of lines of each ``kind``."""
     kind = F.col("kind")
     return classified.agg(
-        F.count(F.lit(1)).alias("total_lines"),
-        *[
-            F.count(F.when(kind == k, 1)).alias(f"{k}_lines")
-            for k in ("row", "framing", "broken", "other")
-        ],
+        F.count(F.lit(1)).alias("total_lines"), *[F.count_if(kind == k).alias(f"{k}_lines") for k in KINDS]
     ).select(F.lit(layout.name).alias("dump"), "*")
 
 
+def line_counts(lines: DataFrame, layout: DumpLayout) -> DataFrame:
+    """One row accounting for every line of a dump by kind."""
+    return count_kinds(classify_lines(lines, layout, attributes=()), layout)
+
+
 def bad_ids(lines: DataFrame, layout: DumpLayout) -> DataFrame:
     """Id attributes of row lines whose text is present, not blank and not a 64-bit integer.
 
@@ -271,37 +285,18 @@ def ingest_dump(
     """Ingest a dump folder into a typed Parquet table.
 
     The typed rows are written to ``table_path`` and, when given, the broken
-    lines to ``quarantine_path``; neither may exist yet. Line counts are
-    gathered while the table is written (``DataFrame.observe``), so they
-    cost no extra pass. With ``strict_ids`` the run
-    fails before writing when any id attribute is not integer text.
+    lines to ``quarantine_path``; neither may exist yet. Each line is parsed
+    once: what comes of it is kept on the executors' disks until both tables are
+    written, and parsed again only if an executor is lost. With ``strict_ids`` the
+    run fails before writing when any id attribute is not integer text.
     """
     lines = read_dump_lines(spark, dump_path)
     if strict_ids:
         require_clean_ids(bad_ids(lines, layout))
-    classified = classify_lines(lines, layout)
-    kind = F.col("kind")
-    observation = Observation(f"ingest_{layout.name}")
-    observed = classified.observe(
-        observation,
-        F.count(F.lit(1)).alias("total_lines"),
-        *[F.count(F.when(kind == k, 1)).alias(f"{k}_lines") for k in KINDS],
-    )
-    (
-        observed.where(kind == "row")
-        .select(*typed_columns(layout))
-        .write.mode("errorifexists")
-        .parquet(table_path)
-    )
-    metrics = observation.get
+    parsed = parsed_lines(lines, layout).persist(StorageLevel.DISK_ONLY)
+    parsed.where("kind = 'row'").select("row.*").write.mode("errorifexists").parquet(table_path)
     if quarantine_path is not None:
-        broken = quarantined_lines(lines, layout)
-        broken.write.mode("errorifexists").parquet(quarantine_path)
-    return IngestResult(
-        dump=layout.name,
-        total_lines=int(metrics["total_lines"]),
-        row_lines=int(metrics["row_lines"]),
-        framing_lines=int(metrics["framing_lines"]),
-        broken_lines=int(metrics["broken_lines"]),
-        other_lines=int(metrics["other_lines"]),
-    )
+        parsed.where("kind = 'broken'").select(F.lit(layout.name).alias("dump"), "line").write.mode("errorifexists").parquet(quarantine_path)
+    counts = count_kinds(parsed, layout).first()
+    parsed.unpersist()
+    return IngestResult(**counts.asDict())
