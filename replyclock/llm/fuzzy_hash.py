@@ -5,6 +5,10 @@ the chunk borders near it. Each chunk gives one character. Two signatures are
 kept, for a block size and for twice that, so that texts of somewhat different
 length still have one block size in common. Likeness is the share of both
 signatures that an optimal alignment matches.
+
+A text that repeats itself may end a chunk in every repeat. Neighbouring chunks then
+share a character, so that no signature is longer than LONGEST and yet every byte
+counts.
 """
 
 from __future__ import annotations
@@ -21,6 +25,7 @@ from replyclock.llm.texts import read_table, utf8
 
 #: Bytes that decide on a chunk border; smallest block size; signature length aimed at.
 CONTEXT, LEAST_BLOCK, SIGNATURE = 7, 4, 64
+LONGEST = 4 * SIGNATURE
 _ALPHABET = np.frombuffer(b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/", np.uint8)
 _MIX = np.uint32(0x9E3779B1)
 
@@ -36,21 +41,36 @@ def fingerprint(text: bytes) -> str:
         rolling[k:] += data[: len(data) - k] * np.uint32(pow(31, k + 1, 1 << 32))
     rolling *= _MIX
     rolling ^= rolling >> np.uint32(15)
-    own, twice = _signature(rolling, block), _signature(rolling, 2 * block)
-    while len(own) < SIGNATURE // 2 and block > LEAST_BLOCK:  # a text that repeats itself has few contexts that could end a chunk
+    own, twice = _chunks(rolling, block), _chunks(rolling, 2 * block)
+    least = LEAST_BLOCK if len(text) <= LEAST_BLOCK * SIGNATURE else 1  # at 1, every byte ends a chunk
+    while len(own) < SIGNATURE // 2 and block > least:  # a text that repeats itself has few contexts that could end a chunk
         block //= 2
-        own, twice = _signature(rolling, block), own
-    return f"{block}:{own}:{twice}"
-
-
-def _signature(rolling: np.ndarray, block: int) -> str:
-    """A character for each chunk, from the sum over its bytes' contexts."""
+        own, twice = _chunks(rolling, block), own
+    if len(own) > LONGEST:
+        together = 2
+        while len(own) > together * LONGEST:
+            together *= 2
+        block *= together
+        own, twice = _joined(own, together), _joined(own, 2 * together)
+    return f"{block}:{_written(own)}:{_written(twice)}"
+
+
+def _chunks(rolling: np.ndarray, block: int) -> np.ndarray:
+    """The sum over each chunk's contexts."""
     if not len(rolling):
-        return ""
+        return rolling
     ends = np.flatnonzero(rolling % np.uint32(block) == block - 1) + 1
-    starts = np.concatenate([[0], ends[ends < len(rolling)]])
-    sums = np.add.reduceat(rolling, starts, dtype=np.uint32) * _MIX
-    return _ALPHABET[sums >> np.uint32(26)].tobytes().decode()
+    return np.add.reduceat(rolling, np.concatenate([[0], ends[ends < len(rolling)]]), dtype=np.uint32)
+
+
+def _joined(chunks: np.ndarray, together: int) -> np.ndarray:
+    """Sums of so many chunks each. The order within them doesn't count, as an edit before them may shift it."""
+    return np.add.reduceat(chunks, np.arange(0, len(chunks), together), dtype=np.uint32)
+
+
+def _written(chunks: np.ndarray) -> str:
+    """A character for each chunk."""
+    return _ALPHABET[chunks * _MIX >> np.uint32(26)].tobytes().decode()
 
 
 def likeness(a: str, b: str) -> float:

@@ -184,6 +184,14 @@ def test_repetitive_texts_stay_alike_under_edits():
         assert len(marks[0].split(":")[1]) >= fuzzy_hash.SIGNATURE // 2 and fuzzy_hash.likeness(*marks) > 0.9
 
 
+@pytest.mark.parametrize("part", ["Errest ", "ab", "x", "one two three four ", words(21, 40) + " "])
+def test_signatures_of_long_repetitive_texts_are_short(part):
+    text = part * (10_000_000 // len(part))
+    marks = [fuzzy_hash.fingerprint(x.encode()) for x in (text, text[:4_000_001] + "an edit" + text[4_000_001:])]
+    assert all(len(m) <= 2 * fuzzy_hash.LONGEST + 12 for m in marks)
+    assert fuzzy_hash.likeness(*marks) > 0.9
+
+
 def test_edit_distance_equals_table():
     rng = random.Random(5)
     for _ in range(50):
