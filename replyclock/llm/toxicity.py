@@ -8,6 +8,7 @@ below zero. No text has to be confirmed as harmless.
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from dataclasses import dataclass
 
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from replyclock.llm.texts import Adam, id_remainder, read_table, sample_ids, sampled_texts, sigmoid, split_words, utf8
 
 #: Lengths in bytes of the word beginnings that count as features beside whole words.
-STEMS = (4, 5)
+STEMS = (6, 7)
 #: A feature must stand in so many positive texts, and a text with it must be toxic with this probability at least.
 MIN_TEXTS, MIN_POSTERIOR = 3, 0.5
 
@@ -61,7 +62,11 @@ def train(positive: list[bytes], unlabelled: list[bytes], prior: float, max_feat
     toxic = {f: k for f, k in toxic.items() if k >= MIN_TEXTS}
     rest = Counter(f for x in unlabelled for f in features(x) & toxic.keys())
     posterior = {f: prior * k / n / ((rest[f] + 0.5) / len(unlabelled)) for f, k in toxic.items()}
-    kept = sorted((f for f, x in posterior.items() if x >= MIN_POSTERIOR), key=lambda f: (-toxic[f], f))
+    # A feature has to stand in more positive texts than chance explains, given how many features there are to choose from.
+    expected = {f: n * (rest[f] + 0.5) / len(unlabelled) for f in toxic}
+    evidence = {f: k * math.log(k / expected[f]) - (k - expected[f]) for f, k in toxic.items()}
+    certain = math.log(max(2, len(toxic)))
+    kept = sorted((f for f, x in posterior.items() if x >= MIN_POSTERIOR and evidence[f] >= certain), key=lambda f: (-toxic[f], f))
     column = {f: i for i, f in enumerate(kept[:max_features])}
     x = np.zeros((len(texts), len(column)), np.float32)
     for i, text in enumerate(texts):
@@ -77,6 +82,7 @@ def train(positive: list[bytes], unlabelled: list[bytes], prior: float, max_feat
             slope["w"] += su @ u / len(u) - prior * (sp @ p) / n
             slope["b"] += su.mean() - prior * sp.mean()
         adam.step(slope)
+        w["w"].clip(min=0, out=w["w"])  # a sign of toxicity never speaks for a text
     return ToxicityModel({f: float(w["w"][i]) for f, i in column.items()}, float(w["b"][0]))
 
 
