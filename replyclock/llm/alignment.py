@@ -110,20 +110,21 @@ def align(texts: list[str], a: Vocabulary, b: Vocabulary) -> Aligned:
     """Tokens of each text after a leading space. A text whose bytes either side can't give back has no tokens."""
     sides = [v.encode(texts) for v in (a, b)]
     exact = np.array([t != "" for t in texts], bool) & sides[0][2] & sides[1][2]
-    frames, flat, starts = [], [], []
+    frames, flat, starts, ends = [], [], [], []
     for vocabulary, (ids, counts, _) in zip((a, b), sides, strict=True):
         ids, counts = ids[np.repeat(exact, counts)], np.where(exact, counts, 0)
-        ends = np.cumsum(vocabulary.lengths[ids])
-        frames.append(pd.DataFrame({"start": ends - vocabulary.lengths[ids], "end": ends, "token": np.arange(len(ids)),
+        own = np.cumsum(vocabulary.lengths[ids])
+        frames.append(pd.DataFrame({"start": own - vocabulary.lengths[ids], "token": np.arange(len(ids)),
                                     "document": np.repeat(np.arange(len(texts)), counts)}))
         flat.append(ids)
+        ends.append(own)
         starts.append(np.append(0, np.cumsum(counts)))
     covering = pd.merge_asof(*frames, on="start", by="document", suffixes=("_a", "_b"))
-    inside = pd.merge_asof(frames[1], frames[0].assign(begin=frames[0]["start"]), on="start", by="document", suffixes=("_b", "_a"))
-    inside = inside[inside["begin"] != inside["start"]]  # the others are known from the first direction
-    links = pd.concat([covering[["token_a", "token_b", "end_a", "end_b"]], inside[["token_a", "token_b", "end_a", "end_b"]]])
-    return Aligned((flat[0], flat[1]), (starts[0], starts[1]), (links["token_a"].to_numpy(), links["token_b"].to_numpy()),
-                   (links["end_a"] == links["end_b"]).to_numpy())
+    inside = pd.merge_asof(*frames[::-1], on="start", by="document", suffixes=("_b", "_a"))
+    first, second = (inside[f"token_{side}"].to_numpy() for side in "ab")
+    new = frames[0]["start"].to_numpy()[first] != inside["start"].to_numpy()  # the others are known from the first direction
+    links = [np.concatenate([covering[f"token_{side}"].to_numpy(), own[new]]) for side, own in (("a", first), ("b", second))]
+    return Aligned((flat[0], flat[1]), (starts[0], starts[1]), (links[0], links[1]), ends[0][links[0]] == ends[1][links[1]])
 
 
 @lru_cache(maxsize=4)
