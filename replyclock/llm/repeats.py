@@ -241,16 +241,12 @@ def compared_contents(shared: DataFrame) -> DataFrame:
     return compared.unionByName(same.select("row", "content", F.lit(True).alias("same"), F.lit(False).alias("open")))
 
 
-def repeated_spans(documents: DataFrame, batches: int = 1) -> DataFrame:
-    """All rows and columns of documents and `spans`, the byte ranges [start, end) of the text that are repeated anywhere.
+def with_known_repeats(documents: DataFrame, batches: int = 1) -> DataFrame:
+    """All rows and columns of documents and `_known`, what `find_spans` needs to mark a text's repeated bytes.
 
-    A byte is in a span if a string of MIN_MATCH bytes covers it that also starts
-    at another place, in the same text or another. Null text counts as empty.
-    Spans are whole maximal runs of such bytes, in order. Rows with the same or no
-    doc_id are separate texts. `batches` tells in how many parts to index. An
-    input column named `spans` is replaced.
+    Rows with the same or no doc_id are separate texts. `batches` tells in how many parts to index.
     """
-    documents = documents.drop("spans").withColumn("_row", F.xxhash64("doc_id", "text"))
+    documents = documents.withColumn("_row", F.xxhash64("doc_id", "text"))
     texts, family = documents.select("_row", "text"), IndexFamily()
     for i in range(batches):
         family.add(index_entries(texts if batches == 1 else texts.filter(F.pmod("_row", F.lit(batches)) == i)))
@@ -263,6 +259,17 @@ def repeated_spans(documents: DataFrame, batches: int = 1) -> DataFrame:
         family.add(index_entries(_with_known(documents, known), step))
         found = family.repeated().select("row", "content", F.col("alike").alias("same"), (~F.col("alike")).alias("open"))
         known = _by_document(found, known)
+    return _with_known(documents, known).drop("_row")
+
+
+def repeated_spans(documents: DataFrame, batches: int = 1) -> DataFrame:
+    """All rows and columns of documents and `spans`, the byte ranges [start, end) of the text that are repeated anywhere.
+
+    A byte is in a span if a string of MIN_MATCH bytes covers it that also starts
+    at another place, in the same text or another. Null text counts as empty.
+    Spans are whole maximal runs of such bytes, in order. An input column named
+    `spans` is replaced.
+    """
 
     @F.arrow_udf("array<struct<start: long, end: long>>")
     def spans(texts: pa.Array, known: pa.Array) -> pa.Array:
@@ -271,7 +278,21 @@ def repeated_spans(documents: DataFrame, batches: int = 1) -> DataFrame:
         both = pa.StructArray.from_arrays([pa.array(start), pa.array(end)], ["start", "end"])
         return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), both)
 
-    return _with_known(documents, known).withColumn("spans", spans("text", "_known")).drop("_known", "_row")
+    return with_known_repeats(documents.drop("spans"), batches).withColumn("spans", spans("text", "_known")).drop("_known")
+
+
+def kept_parts(texts: list[bytes], known: pa.Array) -> list[list[bytes]]:
+    """The parts of each text before, between and after its repeated spans."""
+    row, start, end = find_spans(texts, pc.struct_field(known, "same"))
+    parts = [[text] for text in texts]
+    first = np.flatnonzero(np.append(True, np.diff(row) > 0)[: len(row)])
+    for i, j in zip(first.tolist(), [*first[1:].tolist(), len(row)], strict=False):
+        parts[row[i]] = outside(texts[row[i]], start[i:j].tolist(), end[i:j].tolist())
+    return parts
+
+
+def outside(text: bytes, starts: list[int], ends: list[int]) -> list[bytes]:
+    return [text[a:b] for a, b in zip([0, *ends], [*starts, len(text)], strict=True)]
 
 
 def without_repeats(documents: DataFrame) -> DataFrame:
@@ -281,12 +302,10 @@ def without_repeats(documents: DataFrame) -> DataFrame:
     """
 
     @F.arrow_udf("string")
-    def shortened(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        return pa.array(["".join(p.decode("utf-8", "ignore") for p in outside(t, own))
-                         for t, own in zip(utf8(texts), spans.to_pylist(), strict=True)], pa.string())
+    def shortened(texts: pa.Array, known: pa.Array) -> pa.Array:
+        return pa.array(["".join(p.decode("utf-8", "ignore") for p in parts) for parts in kept_parts(utf8(texts), known)], pa.string())
 
-    text = F.when(F.size("spans") > 0, shortened("text", "spans")).otherwise(F.col("text"))
-    cut = repeated_spans(documents).withColumn("text", text)
+    cut = with_known_repeats(documents).withColumn("text", F.when(F.col("text").isNotNull(), shortened("text", "_known")))
     if "n_chars" in documents.columns:
         cut = cut.withColumn("n_chars", F.length("text").cast(documents.schema["n_chars"].dataType))
     return cut.select(documents.columns)
@@ -295,8 +314,8 @@ def without_repeats(documents: DataFrame) -> DataFrame:
 def _by_document(found: DataFrame, before: DataFrame | None = None) -> DataFrame:
     """(row, same, open): contents of repeated runs, one list for each step, and those of the last step to compare further."""
     found = found.groupBy("row").agg(
-        F.collect_set(F.when(F.col("same"), F.col("content"))).alias("new"),
-        F.collect_set(F.when(F.col("open"), F.col("content"))).alias("open"))
+        F.collect_list(F.when(F.col("same"), F.col("content"))).alias("new"),
+        F.collect_list(F.when(F.col("open"), F.col("content"))).alias("open"))
     if before is None:
         return found.select("row", F.array("new").alias("same"), "open")
     none = F.array().cast("array<long>")
@@ -339,26 +358,20 @@ def find_spans(texts: list[bytes], same: pa.Array) -> tuple[np.ndarray, np.ndarr
     return row[first], at[first], at[final] + MIN_MATCH
 
 
-def outside(text: bytes, spans: list[dict[str, int]]) -> list[bytes]:
-    """The parts of a text before, between and after the spans."""
-    starts, ends = [0, *(x["end"] for x in spans)], [*(x["start"] for x in spans), len(text)]
-    return [text[a:b] for a, b in zip(starts, ends, strict=True)]
-
-
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document: bytes, removed bytes, removed runs and the hash of what is left."""
-    found = repeated_spans(read_table(spark, sf_dir, "documents").select("doc_id", "text"))
+    found = with_known_repeats(read_table(spark, sf_dir, "documents").select("doc_id", "text"))
 
-    @F.arrow_udf("n_bytes long, n_removed long, kept_sha256 string")
-    def measured(texts: pa.Array, spans: pa.Array) -> pa.Array:
+    @F.arrow_udf("n_bytes long, n_removed long, n_spans long, kept_sha256 string")
+    def measured(texts: pa.Array, known: pa.Array) -> pa.Array:
         rows = utf8(texts)
-        kept = [b"".join(outside(text, own)) for text, own in zip(rows, spans.to_pylist(), strict=True)]
+        parts = kept_parts(rows, known)
+        kept = [b"".join(x) for x in parts]
         return pa.StructArray.from_arrays(
             [pa.array([len(x) for x in rows], pa.int64()),
              pa.array([len(x) - len(k) for x, k in zip(rows, kept, strict=True)], pa.int64()),
+             pa.array([len(x) - 1 for x in parts], pa.int64()),
              pa.array([hashlib.sha256(k).hexdigest() for k in kept], pa.string())],
-            ["n_bytes", "n_removed", "kept_sha256"])
+            ["n_bytes", "n_removed", "n_spans", "kept_sha256"])
 
-    return found.withColumn("m", measured("text", "spans")).select(
-        "doc_id", "m.n_bytes", "m.n_removed", F.size("spans").cast("long").alias("n_spans"), "m.kept_sha256"
-    )
+    return found.select("doc_id", measured("text", "_known").alias("m")).select("doc_id", "m.*")

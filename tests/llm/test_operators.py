@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from replyclock.llm import (contamination, fuzzy_hash, graph, language, licenses, main_text, mixing, quality, repeats,
                             simhash, toxicity)
 from replyclock.llm.texts import split_words
+from replyclock.session import new_run_folder
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, spans string"
 
@@ -57,7 +58,7 @@ def without_repeated_bytes(texts):
 
 def left_by_spans(documents, batches=1):
     found = repeats.repeated_spans(documents, batches).collect()
-    return sorted((r.text or "", b"".join(repeats.outside((r.text or "").encode(), [s.asDict() for s in r.spans]))) for r in found)
+    return sorted((r.text or "", b"".join(repeats.outside((r.text or "").encode(), [s.start for s in r.spans], [s.end for s in r.spans]))) for r in found)
 
 
 def test_repeated_spans_equal_brute_force(odd, none):
@@ -67,7 +68,19 @@ def test_repeated_spans_equal_brute_force(odd, none):
         assert left_by_spans(odd, batches) == expected
     assert repeats.repeated_spans(none).count() == 0
     kept = repeats.without_repeats(odd)
-    assert kept.columns == odd.columns and kept.count() == odd.count()
+    assert kept.columns == odd.columns
+    assert sorted(r.text or "" for r in kept.collect()) == sorted(left.decode("utf-8", "ignore") for _, left in expected)
+
+
+def test_measured_passages(spark, odd):
+    folder = new_run_folder(spark, "passages-test")
+    odd.write.parquet(f"{folder}/documents.parquet")
+    texts = [(r.doc_id, (r.text or "").encode()) for r in odd.collect()]
+    expected = sorted((doc, len(t), len(t) - len(left), hashlib.sha256(left).hexdigest())
+                      for (doc, t), left in zip(texts, without_repeated_bytes([t for _, t in texts]), strict=True))
+    found = repeats.repeated_passages(spark, folder).collect()
+    assert sorted((r.doc_id, r.n_bytes, r.n_removed, r.kept_sha256) for r in found) == expected
+    assert all((r.n_spans > 0) == (r.n_removed > 0) for r in found)
 
 
 def test_passages_of_nearly_the_least_length(spark):
