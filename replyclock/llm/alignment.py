@@ -38,6 +38,8 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 SPACE = "▁"
 #: A pair of ids is frequent if it holds at least this part of all links; there can't be more such pairs than this.
 FREQUENT = 1 << 17
+#: Texts and bytes of text worked on at a time, so that a task needs little memory.
+ROWS, BLOCK_BYTES = 500, 1 << 18
 
 
 def _flat(ids: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
@@ -163,6 +165,12 @@ def linked_ids(found: Aligned, size: int) -> tuple[np.ndarray, np.ndarray, np.nd
     return keys // base, keys % base, times
 
 
+@lru_cache(maxsize=1)
+def _vocabularies(byte_pairs: str, pieces: bytes) -> tuple[BytePairs, Pieces]:
+    """Both vocabularies, read once by each Python process."""
+    return BytePairs(byte_pairs), Pieces(pieces)
+
+
 def aligned_documents(documents: DataFrame, byte_pairs: str, pieces: str) -> DataFrame:
     """(doc_id, n_a, n_b, n_groups, n_links, groups, pairs): how two tokenizers' tokens of each text fit together.
 
@@ -175,19 +183,19 @@ def aligned_documents(documents: DataFrame, byte_pairs: str, pieces: str) -> Dat
         shared = documents.sparkSession.sparkContext.broadcast((description.read(), model.read()))
 
     def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        a, b = BytePairs(shared.value[0]), Pieces(shared.value[1])
-        for batch in batches:
-            texts = [t or "" for t in batch["text"].to_pylist()]
-            for low, high in byte_blocks(texts):
+        a, b = _vocabularies(*shared.value)
+        for rows in (batch.slice(at, ROWS) for batch in batches for at in range(0, batch.num_rows, ROWS)):
+            texts = [t or "" for t in rows["text"].to_pylist()]
+            for low, high in byte_blocks(texts, BLOCK_BYTES):
                 found = align(texts[low:high], a, b)
-                n, rows = high - low, found.link_rows()
+                n, links = high - low, found.link_rows()
                 row, pairs, times = linked_ids(found, len(b.tokens))
                 hashed = [hashlib.sha256(g.encode()).hexdigest() if g else "" for g in group_texts(found)]
                 offsets = pa.array(np.searchsorted(row, np.arange(n + 1)), pa.int32())
                 entries = pa.StructArray.from_arrays([pa.array(pairs), pa.array(times, pa.int64())], ["pair", "times"])
                 yield pa.RecordBatch.from_arrays(
-                    [batch["doc_id"].slice(low, n), *(pa.array(np.diff(s)) for s in found.starts),
-                     pa.array(np.bincount(rows[found.closing], minlength=n)), pa.array(np.bincount(rows, minlength=n)),
+                    [rows["doc_id"].slice(low, n), *(pa.array(np.diff(s)) for s in found.starts),
+                     pa.array(np.bincount(links[found.closing], minlength=n)), pa.array(np.bincount(links, minlength=n)),
                      pa.array(hashed, pa.string()), pa.ListArray.from_arrays(offsets, entries)],
                     ["doc_id", "n_a", "n_b", "n_groups", "n_links", "groups", "pairs"])
 
