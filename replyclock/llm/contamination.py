@@ -6,7 +6,8 @@ words are in it. The index then stores postings (word, document, position) of
 these words wherever a phrase's rarest word is near. A search takes the rarest
 word's postings as candidate places and intersects them with the postings of the
 next rarest words, each moved by the word's offset in the phrase, and then with
-those of all its words.
+those of all its words. Words may also stand a little off their places, so that a
+passage with a word put in or left out is still found, as a proximity match.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ from pyspark.sql import functions as F
 from replyclock.llm.texts import read_table, split_words, utf8
 
 PHRASE_WORDS = 13
+#: Places by which a phrase's words may be off, seen from its rarest word, in a proximity match.
+SLACK = 1
 #: Phrases searched for in one pass; a larger benchmark takes several. This bounds what is broadcast.
 MAX_PHRASES = 200_000
 
@@ -120,7 +123,8 @@ def find_phrases(documents: DataFrame, phrases: Phrases, slack: int = 0) -> tupl
     """Search a block of phrases: the index, and its matches (row, start, length, items, exact).
 
     With slack 0 only exact phrases match. With more, each word may stand up to
-    `slack` words from its place in the phrase; `exact` tells such matches apart.
+    `slack` words from its place in the phrase, as seen from the phrase's rarest
+    word; `exact` tells such matches apart.
     """
     spark = documents.sparkSession
     counts = word_counts(documents, phrases.words())
@@ -138,18 +142,14 @@ def find_phrases(documents: DataFrame, phrases: Phrases, slack: int = 0) -> tupl
     first = F.col("terms")[0]
     starts = postings.join(F.broadcast(table.select("phrase", "terms", first["word"].alias("word"))), "word").select(
         "row", "phrase", "terms", (F.col("position") - first["offset"]).alias("start"))
-    if slack:
-        moves = F.explode(F.sequence(F.lit(-slack), F.lit(slack)))
-        starts = starts.withColumn("move", moves).withColumn("start", F.col("start") + F.col("move")).drop("move").distinct()
-        postings = postings.withColumn("move", moves).withColumn("position", F.col("position") + F.col("move"))
-    else:
-        postings = postings.withColumn("move", F.lit(0))
+    moves = F.array(*[F.lit(move) for move in range(-slack, slack + 1)])
 
     def confirmed(places: DataFrame, n_terms: int) -> DataFrame:
         """Places at which the phrase's n rarest words all stand."""
         terms = F.slice("terms", 1, n_terms)
-        wanted = places.select("row", "phrase", "start", F.size(terms).alias("n"), F.inline(terms)).withColumn(
-            "position", F.col("start") + F.col("offset"))
+        wanted = places.select("row", "phrase", "start", F.size(terms).alias("n"), F.inline(terms))
+        wanted = wanted.withColumn("move", F.explode(moves)).withColumn("position", F.col("start") + F.col("offset") + F.col("move"))
+        # Rows alike in id and text share their postings, and a word may stand at several of its places.
         held = wanted.join(postings, ["row", "word", "position"]).groupBy("row", "phrase", "start", "n", "offset").agg(
             F.min(F.abs("move")).alias("move"))
         return held.groupBy("row", "phrase", "start", "n").agg(F.count("*").alias("held"), (F.max("move") == 0).alias("exact")
@@ -161,29 +161,32 @@ def find_phrases(documents: DataFrame, phrases: Phrases, slack: int = 0) -> tupl
     return index, matches.join(F.broadcast(named), "phrase").select("row", "start", "length", "items", "exact")
 
 
-def contamination(documents: DataFrame, benchmark: DataFrame, max_phrases: int = MAX_PHRASES) -> DataFrame:
-    """(row, doc_id, n_words, n_hit, items) per row of documents: words inside benchmark phrases, sorted ids of the items hit.
+def contamination(documents: DataFrame, benchmark: DataFrame, max_phrases: int = MAX_PHRASES, slack: int = 0) -> DataFrame:
+    """(row, doc_id, n_words, n_hit, items, near_items) per row of documents.
 
+    n_hit counts words inside benchmark phrases, items are the sorted ids of the items
+    that have these, and near_items those that only have proximity matches (with slack 0 none).
     Null text has no words; an item whose text is null or has no word matches nothing.
     """
     index, found = None, []
     for block in phrase_blocks(benchmark, max_phrases):
-        index, matches = find_phrases(documents, block)
+        index, matches = find_phrases(documents, block, slack)
         found.append(matches.checkpoint())
+    none = F.array().cast("array<string>")
     if index is None:
         index = index_documents(documents, {}, set(), 0)
-        return index.select("row", "doc_id", "n_words", F.lit(0).cast("long").alias("n_hit"),
-                            F.array().cast("array<string>").alias("items"))
+        return index.select("row", "doc_id", "n_words", F.lit(0).cast("long").alias("n_hit"), none.alias("items"), none.alias("near_items"))
     matches = found[0]
     for more in found[1:]:
         matches = matches.unionByName(more)
-    places = matches.select("row", F.explode(F.sequence("start", F.col("start") + F.col("length") - 1)).alias("position"))
+    places = matches.filter("exact").select("row", F.explode(F.sequence("start", F.col("start") + F.col("length") - 1)).alias("position"))
     hits = places.distinct().groupBy("row").agg(F.count("*").alias("n_hit"))
-    items = matches.select("row", F.explode("items").alias("item")).groupBy("row").agg(
-        F.sort_array(F.collect_set("item")).alias("items"))
-    return index.join(hits.join(items, "row"), "row", "left").select(
+    items = matches.select("row", "exact", F.explode("items").alias("item")).groupBy("row").agg(
+        F.sort_array(F.collect_set(F.when(F.col("exact"), F.col("item")))).alias("items"), F.sort_array(F.collect_set("item")).alias("all_items"))
+    found_items = items.withColumn("near_items", F.array_except("all_items", "items"))
+    return index.join(found_items.join(hits, "row", "left"), "row", "left").select(
         "row", "doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"),
-        F.coalesce("items", F.array().cast("array<string>")).alias("items"))
+        F.coalesce("items", none).alias("items"), F.coalesce("near_items", none).alias("near_items"))
 
 
 def is_contaminated(n_hit: str = "n_hit", n_words: str = "n_words"):
@@ -192,8 +195,8 @@ def is_contaminated(n_hit: str = "n_hit", n_words: str = "n_words"):
 
 
 def benchmark_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every document's overlap with the benchmark."""
-    found = contamination(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"))
+    """Every document's overlap with the benchmark; near_items are items of which it only has slightly changed passages."""
+    found = contamination(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"), slack=SLACK)
     return found.select(
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
-        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), is_contaminated().alias("contaminated"))
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), is_contaminated().alias("contaminated"), "near_items")
