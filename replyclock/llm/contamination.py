@@ -142,16 +142,20 @@ def find_phrases(documents: DataFrame, phrases: Phrases, slack: int = 0) -> tupl
     first = F.col("terms")[0]
     starts = postings.join(F.broadcast(table.select("phrase", "terms", first["word"].alias("word"))), "word").select(
         "row", "phrase", "terms", (F.col("position") - first["offset"]).alias("start"))
-    moves = F.array(*[F.lit(move) for move in range(-slack, slack + 1)])
+    # The places around a word's own, `slack` to either side, lie in at most two cells of this width.
+    cell = lambda position: F.floor(position / F.lit(max(1, 2 * slack)))
+    postings = postings.select("row", "word", F.col("position").alias("at"), cell(F.col("position")).alias("cell"))
 
     def confirmed(places: DataFrame, n_terms: int) -> DataFrame:
         """Places at which the phrase's n rarest words all stand."""
         terms = F.slice("terms", 1, n_terms)
-        wanted = places.select("row", "phrase", "start", F.size(terms).alias("n"), F.inline(terms))
-        wanted = wanted.withColumn("move", F.explode(moves)).withColumn("position", F.col("start") + F.col("offset") + F.col("move"))
+        wanted = places.select("row", "phrase", "start", F.size(terms).alias("n"), first["offset"].alias("rarest"), F.inline(terms))
+        place = F.col("start") + F.col("offset")
+        around = F.when(F.col("offset") == F.col("rarest"), F.array(cell(place))).otherwise(F.array_distinct(F.array(cell(place - slack), cell(place + slack))))
+        wanted = wanted.withColumn("cell", F.explode(around)).drop("rarest")
         # Rows alike in id and text share their postings, and a word may stand at several of its places.
-        held = wanted.join(postings, ["row", "word", "position"]).groupBy("row", "phrase", "start", "n", "offset").agg(
-            F.min(F.abs("move")).alias("move"))
+        held = wanted.join(postings, ["row", "word", "cell"]).withColumn("move", F.abs(F.col("at") - place)).filter(
+            F.col("move") <= slack).groupBy("row", "phrase", "start", "n", "offset").agg(F.min("move").alias("move"))
         return held.groupBy("row", "phrase", "start", "n").agg(F.count("*").alias("held"), (F.max("move") == 0).alias("exact")
                                                               ).filter("held = n").select("row", "phrase", "start", "exact")
 
